@@ -1,0 +1,110 @@
+"""Plain-Python statements of the decoding rules, used as brute-force checks.
+
+They run on a handful of rows collected from small test inputs and say
+record by record what the Spark jobs must produce.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import math
+import re
+
+WIRE = ["Open", "High", "Low", "Close", "Volume", "symbol", "timestamp", "datetime"]
+DECIMAL = re.compile(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$")
+
+
+def load(value: bytes | None):
+    """(ok, parsed) with Python's json rules (NaN and Infinity accepted)."""
+    if value is None:
+        return False, None
+    try:
+        text = value.decode("utf-8")
+    except UnicodeDecodeError:
+        return False, None
+    try:
+        return True, json.loads(text)
+    except ValueError:
+        return False, None
+
+
+def number(v):
+    if isinstance(v, bool) or v is None:
+        return None
+    if isinstance(v, (int, float)):
+        f = float(v)
+    elif isinstance(v, str) and DECIMAL.match(v):
+        f = float(v)
+    else:
+        return None
+    return f if math.isfinite(f) else None
+
+
+def whole(v):
+    f = number(v)
+    return None if f is None else int(f)
+
+
+def iso(v):
+    if not isinstance(v, str) or not ISO.match(v):
+        return None
+    try:
+        t = dt.datetime.fromisoformat(v.replace("Z", "+00:00"))
+    except ValueError:
+        return None
+    return t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+def epoch(v):
+    if isinstance(v, bool) or v is None:
+        return None
+    if isinstance(v, str):
+        if not DECIMAL.match(v):
+            return None
+    elif not isinstance(v, (int, float)):
+        return None
+    from decimal import Decimal, ROUND_HALF_UP
+
+    d = Decimal(str(v).strip())
+    if not d.is_finite():
+        return None
+    micros = int((d * 1000000).quantize(Decimal(1), rounding=ROUND_HALF_UP))
+    return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
+
+
+def strip(s: str) -> str:
+    return s.strip()
+
+
+def reason(value: bytes | None):
+    if value is None:
+        return "null_value"
+    ok, obj = load(value)
+    if not ok:
+        return "not_json"
+    if not isinstance(obj, dict):
+        return "not_object"
+    sym = obj.get("symbol")
+    if not isinstance(sym, str) or strip(sym) == "":
+        return "no_symbol"
+    if iso(obj.get("datetime")) is None:
+        return "bad_bar_time"
+    if all(number(obj.get(f)) is None for f in ["Open", "High", "Low", "Close"]) and whole(obj.get("Volume")) is None:
+        return "no_values"
+    return None
+
+
+def typed(value: bytes):
+    obj = json.loads(value.decode("utf-8"))
+    return {
+        "symbol": strip(obj["symbol"]).replace(".", "-"),
+        "bar_ts": iso(obj.get("datetime")),
+        "ingest_ts": epoch(obj.get("timestamp")),
+        "open": number(obj.get("Open")),
+        "high": number(obj.get("High")),
+        "low": number(obj.get("Low")),
+        "close": number(obj.get("Close")),
+        "volume": whole(obj.get("Volume")),
+    }
