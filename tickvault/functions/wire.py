@@ -14,7 +14,7 @@ is a JSON ``null`` yields a null first element.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.functions import numbers, symbols, timefmt
@@ -34,6 +34,17 @@ _BAR_STRUCT = (
 )
 
 
+def with_computed(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add ``expr`` as column ``name``, computed exactly once per row.
+
+    Catalyst inlines a projected expression into every later reference (and
+    into filters pushed below the projection).  For a JSON parse that would
+    mean one parse per field read, so the value is produced by a generator
+    over a one-element array, which the optimizer never inlines.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def message_text(value: Column) -> Column:
     """Kafka ``value`` bytes as UTF-8 text."""
     return value.cast("string")
@@ -108,10 +119,9 @@ def text_field(raw: Column) -> Column:
     return F.when(raw != F.lit('"NaN"'), F.regexp_replace(raw, r'^"(-?Infinity)"$', "$1"))
 
 
-def decode_wire_text(text: Column) -> Column:
-    """The eight wire fields as text; rows that are not one JSON object give eight nulls."""
-    parsed = parse_object_text(text)
-    return F.struct(*[text_field(parsed[f]).alias(f) for f in WIRE_FIELDS])
+def decode_wire_text(parsed: Column) -> list[Column]:
+    """The eight wire fields as text from a parsed object (null parse gives eight nulls)."""
+    return [text_field(parsed[f]).alias(f) for f in WIRE_FIELDS]
 
 
 def variant_string(v: Column) -> Column:

@@ -8,14 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickvault.operators import bars, records, topic_stats
+from tickvault.operators import bars, history, provider, records, topic_stats, universe
+from tickvault.plans import archive as archive_plan
+from tickvault.plans import backfill as backfill_plan
+from tickvault.plans import publish as publish_plan
 from tickvault.session import prepare
-from tickvault.sources.tables import read_table
+from tickvault.sources import listing
+from tickvault.sources.tables import balanced, read_table
 
 
 def _topic(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, base_dir, "quote_topic")
+    return balanced(read_table(spark, base_dir, "quote_topic"))
 
 
 def _typed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,3 +147,262 @@ def field_census(spark: SparkSession, base_dir: str) -> DataFrame:
 def decode_any_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shape of every message parsed without a schema."""
     return topic_stats.decode_any_json(_topic(spark, base_dir))
+
+
+# --- symbol universe ------------------------------------------------------------
+
+def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    prepare(spark)
+    return read_table(spark, base_dir, "listing_pages")
+
+
+def _watchlist(spark: SparkSession, base_dir: str) -> DataFrame:
+    prepare(spark)
+    return read_table(spark, base_dir, "watchlist")
+
+
+def _ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    prepare(spark)
+    return read_table(spark, base_dir, "ledger_lines")
+
+
+def constituents_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of each listing page's first HTML table as header -> cell maps."""
+    return listing.constituents_table(_pages(spark, base_dir))
+
+
+def symbol_universe(spark: SparkSession, base_dir: str, list_name: str | None = None) -> DataFrame:
+    """The universe in order: a named watchlist, or the listing pages' Symbol column."""
+    if list_name is not None:
+        return universe.watchlist_universe(_watchlist(spark, base_dir), list_name)
+    return universe.page_universe(_pages(spark, base_dir))
+
+
+def normalize_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every watchlist symbol in provider form."""
+    return universe.normalize_watchlist(_watchlist(spark, base_dir))
+
+
+def distinct_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each watchlist's distinct symbols in first-seen order."""
+    return universe.distinct_symbols(_watchlist(spark, base_dir))
+
+
+def symbol_chunks(spark: SparkSession, base_dir: str, size: int = universe.DEFAULT_CHUNK) -> DataFrame:
+    """Each watchlist cut into request chunks."""
+    return universe.symbol_chunks(_watchlist(spark, base_dir), size)
+
+
+def chunk_request(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Request text of every watchlist chunk."""
+    return universe.chunk_request(universe.symbol_chunks(_watchlist(spark, base_dir)), ["list_name"])
+
+
+def universe_chunks(spark: SparkSession, base_dir: str, size: int = universe.DEFAULT_CHUNK) -> DataFrame:
+    """The listed universe cut into request chunks."""
+    return universe.universe_chunks(_pages(spark, base_dir), size)
+
+
+def pending_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listed symbols not yet in the ledger."""
+    return universe.pending_symbols(_pages(spark, base_dir), _ledger(spark, base_dir))
+
+
+def ledger_read(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ledger as a set of cleaned symbols."""
+    return universe.ledger_symbols(_ledger(spark, base_dir))
+
+
+def watchlist_unknown_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Watchlist entries that are blank or name no listed symbol."""
+    return universe.watchlist_unknown_symbols(_watchlist(spark, base_dir), _pages(spark, base_dir))
+
+
+# --- provider answers -------------------------------------------------------------
+
+def _provider_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    prepare(spark)
+    return provider.wide_to_long(read_table(spark, base_dir, "provider_frames"), read_table(spark, base_dir, "fetch_requests"))
+
+
+def provider_wide_to_long(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One bar row per quotes element of every provider answer."""
+    return _provider_bars(spark, base_dir)
+
+
+def drop_empty_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Provider bars with at least one value."""
+    return provider.drop_empty_bars(_provider_bars(spark, base_dir))
+
+
+def latest_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol, the whole series of its latest answer."""
+    return provider.latest_fetch(_provider_bars(spark, base_dir), read_table(spark, base_dir, "fetch_requests"))
+
+
+def missing_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requested symbols an answer did not return."""
+    return provider.missing_symbols(read_table(spark, base_dir, "fetch_requests"), _provider_bars(spark, base_dir))
+
+
+def fetch_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per request: symbols requested and returned, bars with and without values."""
+    return provider.fetch_counts(read_table(spark, base_dir, "fetch_requests"), _provider_bars(spark, base_dir))
+
+
+def provider_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bars that different answers give with different values."""
+    return provider.provider_conflicts(provider.drop_empty_bars(_provider_bars(spark, base_dir)))
+
+
+def publish_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each answered bar reached the topic with the same values."""
+    return provider.publish_audit(provider.drop_empty_bars(_provider_bars(spark, base_dir)), _typed(spark, base_dir))
+
+
+# --- history backfill --------------------------------------------------------------
+
+def _responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    prepare(spark)
+    return balanced(read_table(spark, base_dir, "chart_responses"))
+
+
+def fetch_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every recorded history response classified as ok, empty or error."""
+    return history.fetch_outcome(_responses(spark, base_dir))
+
+
+def chart_to_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bar rows of every ok history response."""
+    return history.chart_to_bars(_responses(spark, base_dir))
+
+
+def _history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.backfill_history(_pages(spark, base_dir), _ledger(spark, base_dir), _responses(spark, base_dir))
+
+
+def history_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Span and completeness of every saved symbol's history."""
+    return history.history_coverage(_history(spark, base_dir))
+
+
+def ledger_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger lines the recorded runs append, in save order."""
+    return history.ledger_append(_pages(spark, base_dir), _ledger(spark, base_dir), _responses(spark, base_dir))
+
+
+def backfill_progress(spark: SparkSession, base_dir: str, run_id: int | None = None) -> DataFrame:
+    """One run's progress report; by default the first recorded run."""
+    responses = _responses(spark, base_dir)
+    if run_id is None:
+        from pyspark.sql import functions as F
+
+        run_id = responses.agg(F.min("run_id")).first()[0]
+    return history.backfill_progress(_pages(spark, base_dir), _ledger(spark, base_dir), responses, run_id)
+
+
+def history_archive_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Saved history against the deduplicated live archive, per symbol."""
+    return history.reconcile(_history(spark, base_dir), bars.dedupe_bars(_typed(spark, base_dir)))
+
+
+def backfill_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """About two years of hourly bars for every listed symbol not yet in the ledger."""
+    return _history(spark, base_dir)
+
+
+def backfill_until_complete(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay every recorded run with a persistent ledger; final state of each listed symbol."""
+    return backfill_plan.backfill_until_complete(
+        spark, _pages(spark, base_dir), _ledger(spark, base_dir), _responses(spark, base_dir)
+    )
+
+
+def symbol_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One CSV per saved symbol, read back line by line."""
+    return backfill_plan.symbol_csv_export(spark, _pages(spark, base_dir), _ledger(spark, base_dir), _responses(spark, base_dir))
+
+
+def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The watchlist exported as CSV with a header and a row-index column, read back."""
+    from tickvault.session import fresh_dir, join_path
+    from tickvault.sinks import files
+
+    path = join_path(fresh_dir(spark, "csv-export"), "watchlist")
+    files.write_csv_with_index(_watchlist(spark, base_dir), path, ["entry_id"])
+    return files.read_csv_with_index(spark, path, "entry_id bigint, list_name string, pos bigint, symbol string")
+
+
+# --- producer ----------------------------------------------------------------------
+
+def publish_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recorded provider answers as the bar messages a publish run sends (one per bar)."""
+    prepare(spark)
+    run = publish_plan.prepare_run(read_table(spark, base_dir, "provider_frames"), read_table(spark, base_dir, "fetch_requests"))
+    return run.messages
+
+
+# --- streaming ----------------------------------------------------------------------
+
+def _topic_path(base_dir: str) -> str:
+    from tickvault.sources.tables import table_path
+
+    return table_path(base_dir, "quote_topic")
+
+
+def archive_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the topic into the hourly JSON + Parquet archive and read the Parquet copy back."""
+    prepare(spark)
+    return archive_plan.archive_bars(spark, _topic_path(base_dir))
+
+
+def archive_batch_keyed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive with one folder per micro-batch named by consumer and batch id."""
+    prepare(spark)
+    return archive_plan.archive_batch_keyed(spark, _topic_path(base_dir))
+
+
+def archive_resume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stop and restart the archive on one checkpoint; count both copies against the topic."""
+    return archive_plan.archive_resume(spark, _topic(spark, base_dir))
+
+
+def archive_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every non-null message archived as compact JSON arrays, read back."""
+    prepare(spark)
+    return archive_plan.archive_raw(spark, _topic_path(base_dir))
+
+
+def raw_archive_flush_policy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flushes of the raw archive under the size / time / idle policy, one row per flush."""
+    return archive_plan.raw_archive_flushes(spark, _topic(spark, base_dir))
+
+
+def preview_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Topic records as untruncated text, streamed from the earliest offset."""
+    prepare(spark)
+    return archive_plan.preview_topic(spark, _topic_path(base_dir))
+
+
+def stream_typed_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed bars appended by a checkpointed stream."""
+    prepare(spark)
+    return archive_plan.stream_typed_bars(spark, _topic_path(base_dir))
+
+
+def stream_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unusable records diverted by a checkpointed stream into a dead-letter store."""
+    prepare(spark)
+    return archive_plan.stream_quarantine(spark, _topic_path(base_dir))
+
+
+def stream_dedupe_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A bar table kept current by merging every micro-batch."""
+    prepare(spark)
+    return archive_plan.stream_dedupe_bars(spark, _topic_path(base_dir))
+
+
+def stream_symbol_hour_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running records and distinct bars per symbol and market hour."""
+    prepare(spark)
+    return archive_plan.stream_symbol_hour_counts(spark, _topic_path(base_dir))

@@ -28,8 +28,9 @@ def with_bar(topic: DataFrame) -> DataFrame:
         F.col("timestamp").alias("sent_ts"),
         F.col("value").isNull().alias("value_is_null"),
         text.alias("raw"),
-    ).withColumn("bar", wire.parse_bar_object(F.col("raw")))
-    return staged.withColumn(
+    )
+    parsed = wire.with_computed(staged, "bar", wire.parse_bar_object(F.col("raw")))
+    return parsed.withColumn(
         "reason", wire.bar_reason(F.col("value_is_null"), F.col("raw"), F.col("bar"))
     )
 
@@ -78,7 +79,9 @@ def decode_messages(topic: DataFrame) -> DataFrame:
     objects and arrays compact JSON, null / absent / bare NaN give null.
     Records that are null, not JSON or not an object give eight nulls.
     """
-    return topic.select(wire.decode_wire_text(wire.message_text(F.col("value"))).alias("m")).select("m.*")
+    text = topic.select(wire.message_text(F.col("value")).alias("raw"))
+    parsed = wire.with_computed(text, "m", wire.parse_object_text(F.col("raw")))
+    return parsed.select(*wire.decode_wire_text(F.col("m")))
 
 
 def type_wire_text(decoded: DataFrame) -> DataFrame:

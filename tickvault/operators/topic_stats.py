@@ -51,7 +51,7 @@ def retry_copies(topic: DataFrame) -> DataFrame:
         "topic", "partition", "offset", "timestamp",
         F.sha2(F.col("value"), 256).alias("digest"),
         F.length(F.col("value")).alias("nbytes"),
-        wire.parse_bar_object(text).isNotNull().alias("is_object"),
+        wire.parse_object_map(text).isNotNull().alias("is_object"),
     ).where(F.col("is_object"))
     groups = (
         objects.groupBy("digest", "nbytes")
@@ -73,8 +73,9 @@ def retry_copies(topic: DataFrame) -> DataFrame:
 
 def symbol_variants(topic: DataFrame) -> DataFrame:
     """Canonical symbols that the topic spells in more than one way."""
-    bar = wire.parse_bar_object(wire.message_text(F.col("value")))
-    raw = topic.select(wire.variant_string(bar["symbol"]).alias("raw")).where(F.col("raw").isNotNull())
+    text = topic.select(wire.message_text(F.col("value")).alias("text"))
+    parsed = wire.with_computed(text, "bar", wire.parse_bar_object(F.col("text")))
+    raw = parsed.select(wire.variant_string(F.col("bar.symbol")).alias("raw")).where(F.col("raw").isNotNull())
     per_spelling = raw.groupBy(symbols.canonical_symbol(F.col("raw")).alias("canonical"), "raw").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -104,29 +105,33 @@ def field_census(topic: DataFrame) -> DataFrame:
     )
 
 
-def describe_json(text) -> list:
-    """is_json, top_type, field_names and n_elements of message text."""
-    is_json = wire.is_json_value(text)
+def describe_json(text, is_json) -> list:
+    """top_type, field_names and n_elements of message text whose validity is known."""
     top = F.when(is_json, wire.json_top_type(text))
     names = F.when(
         top == "object",
         F.array_sort(F.array_distinct(F.map_keys(F.from_json(text, "map<string,string>", wire.JSON_OPTIONS)))),
     )
     n_elements = F.when(top == "array", F.size(F.from_json(text, "array<string>", wire.JSON_OPTIONS)).cast("bigint"))
-    return [is_json.alias("is_json"), top.alias("top_type"), names.alias("field_names"), n_elements.alias("n_elements")]
+    return [top.alias("top_type"), names.alias("field_names"), n_elements.alias("n_elements")]
 
 
 def decode_any_json(topic: DataFrame) -> DataFrame:
     """Shape of every non-null message without a schema."""
-    text = wire.message_text(F.col("value"))
-    return topic.where(F.col("value").isNotNull()).select("topic", "partition", "offset", *describe_json(text))
+    rows = topic.where(F.col("value").isNotNull()).select(
+        "topic", "partition", "offset", wire.message_text(F.col("value")).alias("text")
+    )
+    checked = wire.with_computed(rows, "is_json", wire.is_json_value(F.col("text")))
+    return checked.select("topic", "partition", "offset", "is_json", *describe_json(F.col("text"), F.col("is_json")))
 
 
 def raw_messages(topic: DataFrame) -> DataFrame:
     """Every non-null message as text with its JSON validity and top-level type."""
-    text = wire.message_text(F.col("value"))
-    is_json = wire.is_json_value(text)
-    return topic.where(F.col("value").isNotNull()).select(
-        "topic", "partition", "offset", text.alias("raw"), is_json.alias("is_json"),
-        F.when(is_json, wire.json_top_type(text)).alias("top_type"),
+    rows = topic.where(F.col("value").isNotNull()).select(
+        "topic", "partition", "offset", wire.message_text(F.col("value")).alias("raw")
+    )
+    checked = wire.with_computed(rows, "is_json", wire.is_json_value(F.col("raw")))
+    return checked.select(
+        "topic", "partition", "offset", "raw", "is_json",
+        F.when(F.col("is_json"), wire.json_top_type(F.col("raw"))).alias("top_type"),
     )

@@ -71,3 +71,29 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 def join_path(base: str, *parts: str) -> str:
     base = base.rstrip("/")
     return "/".join([base, *[p.strip("/") for p in parts]])
+
+
+_SHIPPED_CONF = "spark.tickvault.shippedPyFile"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tickvault`` importable in Python workers (once per session).
+
+    The package is zipped next to the driver and handed to ``addPyFile``,
+    which distributes it to every executor with the job.
+    """
+    if spark.conf.get(_SHIPPED_CONF, "") == "true":
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="tickvault-pyfiles-")
+    archive = os.path.join(out_dir, "tickvault.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, "true")

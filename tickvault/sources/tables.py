@@ -24,3 +24,17 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Load ``{base_dir}/{name}.parquet``; column pruning and filters push into the scan."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than cores.
+
+    A few large files (or one row group) give one task per split; parsing
+    JSON in a single task would leave the other cores idle.  On a cluster
+    reading many files the scan already has more splits than cores, and the
+    DataFrame is returned unchanged (no extra shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
