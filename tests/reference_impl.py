@@ -108,3 +108,246 @@ def typed(value: bytes):
         "close": number(obj.get("Close")),
         "volume": whole(obj.get("Volume")),
     }
+
+
+# --- whole-query statements over collected rows ------------------------------------
+
+def typed_rows(topic_rows):
+    out = []
+    for r in topic_rows:
+        if reason(r["value"]) is None:
+            t = typed(r["value"])
+            t.update(topic=r["topic"], partition=r["partition"], offset=r["offset"], sent_ts=naive(r["timestamp"]))
+            out.append(t)
+    return out
+
+
+def naive(ts):
+    if ts is None:
+        return None
+    if ts.tzinfo is not None:
+        ts = ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return ts
+
+
+VALS = ["open", "high", "low", "close", "volume"]
+
+
+def dedupe(trows):
+    groups = {}
+    for r in trows:
+        groups.setdefault((r["symbol"], r["bar_ts"]), []).append(r)
+    out = []
+    for (sym, bts), rs in groups.items():
+        def key(r):
+            return (r["ingest_ts"] is not None, r["ingest_ts"] or dt.datetime.min, r["sent_ts"], r["partition"], r["offset"])
+        w = max(rs, key=key)
+        row = {"symbol": sym, "bar_ts": bts, "ingest_ts": w["ingest_ts"], "versions": len(rs)}
+        row.update({v: w[v] for v in VALS})
+        out.append(row)
+    return out
+
+
+def latest_bar(deduped):
+    best = {}
+    for r in deduped:
+        if r["symbol"] not in best or r["bar_ts"] > best[r["symbol"]]["bar_ts"]:
+            best[r["symbol"]] = r
+    return [{"symbol": s, "bar_ts": r["bar_ts"], "close": r["close"], "volume": r["volume"], "ingest_ts": r["ingest_ts"]}
+            for s, r in best.items()]
+
+
+def coverage(trows):
+    out = {}
+    for r in trows:
+        o = out.setdefault(r["symbol"], {"symbol": r["symbol"], "bts": set(), "records": 0, "ing": []})
+        o["bts"].add(r["bar_ts"])
+        o["records"] += 1
+        if r["ingest_ts"] is not None:
+            o["ing"].append(r["ingest_ts"])
+    return [{"symbol": s, "first_bar_ts": min(o["bts"]), "last_bar_ts": max(o["bts"]), "bars": len(o["bts"]),
+             "records": o["records"], "first_ingest_ts": min(o["ing"]) if o["ing"] else None,
+             "last_ingest_ts": max(o["ing"]) if o["ing"] else None} for s, o in out.items()]
+
+
+def conflicts(trows):
+    groups = {}
+    for r in trows:
+        groups.setdefault((r["symbol"], r["bar_ts"]), []).append(tuple(r[v] for v in VALS))
+    return [{"symbol": k[0], "bar_ts": k[1], "versions": len(set(v)), "records": len(v)}
+            for k, v in groups.items() if len(set(v)) >= 2]
+
+
+def lag_seconds(r):
+    d = r["ingest_ts"] - r["bar_ts"]
+    return d.days * 86400 + d.seconds + d.microseconds / 1e6
+
+
+def ingest_lag(trows, late_after=86400.0):
+    days = {}
+    for r in trows:
+        if r["ingest_ts"] is None:
+            continue
+        days.setdefault(r["ingest_ts"].date(), []).append(lag_seconds(r))
+    return [{"ingest_date": d, "records": len(l), "late_records": sum(1 for x in l if x > late_after),
+             "max_lag_seconds": max(l), "mean_lag_seconds": sum(l) / len(l)} for d, l in days.items()]
+
+
+def bars_per_hour(trows):
+    hours = {}
+    for r in trows:
+        h = r["bar_ts"].replace(minute=0, second=0, microsecond=0)
+        o = hours.setdefault(h, [0, set(), set()])
+        o[0] += 1
+        o[1].add((r["symbol"], r["bar_ts"]))
+        o[2].add(r["symbol"])
+    return [{"bar_hour": h, "records": o[0], "bars": len(o[1]), "symbols": len(o[2])} for h, o in hours.items()]
+
+
+def invalid(trows):
+    out = []
+    for r in trows:
+        o, h, l, c, v = (r[x] for x in VALS)
+
+        def lt(a, b):
+            return a is not None and b is not None and a < b
+        if any(lt(x, 0) for x in (o, h, l, c, v)):
+            rule = "negative"
+        elif lt(h, l):
+            rule = "low_above_high"
+        elif lt(o, l) or lt(h, o):
+            rule = "open_outside"
+        elif lt(c, l) or lt(h, c):
+            rule = "close_outside"
+        else:
+            continue
+        out.append({"topic": r["topic"], "partition": r["partition"], "offset": r["offset"], "symbol": r["symbol"],
+                    "bar_ts": r["bar_ts"], "rule": rule})
+    return out
+
+
+def partition_offsets(topic_rows):
+    parts = {}
+    for r in topic_rows:
+        parts.setdefault((r["topic"], r["partition"]), []).append(r)
+    out = []
+    for (t, p), rs in parts.items():
+        offs = [r["offset"] for r in rs]
+        ts = [naive(r["timestamp"]) for r in rs]
+        out.append({"topic": t, "partition": p, "records": len(rs), "first_offset": min(offs), "last_offset": max(offs),
+                    "gaps": max(offs) - min(offs) + 1 - len(rs), "first_ts": min(ts), "last_ts": max(ts)})
+    return out
+
+
+def hourly_key(topic_rows, prefix="json", ext="json"):
+    out = []
+    for r in topic_rows:
+        t = naive(r["timestamp"])
+        key = f"{prefix}/{t:%Y/%m/%d/%H}/data_{t:%Y-%m-%dT%H-%M-%S}.{ext}"
+        out.append({"topic": r["topic"], "partition": r["partition"], "offset": r["offset"], "key": key})
+    return out
+
+
+def retry_copies(topic_rows):
+    groups = {}
+    for r in topic_rows:
+        ok, obj = load(r["value"])
+        if ok and isinstance(obj, dict):
+            groups.setdefault(r["value"], []).append(r)
+    out = []
+    for rs in groups.values():
+        orig = min(rs, key=lambda r: (naive(r["timestamp"]), r["partition"], r["offset"]))
+        for r in rs:
+            if r is not orig:
+                out.append({"topic": r["topic"], "partition": r["partition"], "offset": r["offset"],
+                            "orig_partition": orig["partition"], "orig_offset": orig["offset"]})
+    return out
+
+
+def symbol_variants(topic_rows):
+    canon = {}
+    for r in topic_rows:
+        ok, obj = load(r["value"])
+        if ok and isinstance(obj, dict) and isinstance(obj.get("symbol"), str):
+            raw = obj["symbol"]
+            c = raw.strip().upper().replace(".", "-")
+            o = canon.setdefault(c, [set(), 0])
+            o[0].add(raw)
+            o[1] += 1
+    return [{"canonical": c, "spellings": sorted(o[0]), "records": o[1]} for c, o in canon.items() if len(o[0]) >= 2]
+
+
+class _Nan(float):
+    pass
+
+
+def _load_marking_nan(text):
+    return json.loads(text, parse_constant=lambda s: _Nan("nan") if s == "NaN" else float(s))
+
+
+def field_census(topic_rows):
+    out = {}
+    for r in topic_rows:
+        ok, _ = load(r["value"])
+        if not ok:
+            continue
+        obj = _load_marking_nan(r["value"].decode("utf-8"))
+        if not isinstance(obj, dict):
+            continue
+        for k, v in obj.items():
+            o = out.setdefault(k, {"field": k, "records": 0, "null_values": 0, "nan_values": 0, "string_values": 0})
+            o["records"] += 1
+            o["null_values"] += v is None
+            o["nan_values"] += isinstance(v, _Nan)
+            o["string_values"] += isinstance(v, str)
+    return list(out.values())
+
+
+def any_json(topic_rows):
+    out = []
+    for r in topic_rows:
+        if r["value"] is None:
+            continue
+        ok, obj = load(r["value"])
+        if ok:
+            if isinstance(obj, dict):
+                top = "object"
+            elif isinstance(obj, list):
+                top = "array"
+            elif isinstance(obj, str):
+                top = "string"
+            elif isinstance(obj, bool):
+                top = "boolean"
+            elif obj is None:
+                top = "null"
+            else:
+                top = "number"
+        else:
+            top = None
+        out.append({"topic": r["topic"], "partition": r["partition"], "offset": r["offset"], "is_json": ok,
+                    "top_type": top, "field_names": sorted(set(obj)) if top == "object" else None,
+                    "n_elements": len(obj) if top == "array" else None})
+    return out
+
+
+def decode_text(topic_rows):
+    """Eight text fields per record; numbers as floats for comparison by value."""
+    out = []
+    for r in topic_rows:
+        ok, obj = load(r["value"])
+        row = {f: None for f in WIRE}
+        if ok and isinstance(obj, dict):
+            for f in WIRE:
+                v = obj.get(f)
+                if v is None or (isinstance(v, float) and math.isnan(v)):
+                    row[f] = None
+                elif isinstance(v, bool):
+                    row[f] = "true" if v else "false"
+                elif isinstance(v, str):
+                    row[f] = v
+                elif isinstance(v, (int, float)):
+                    row[f] = float(v)
+                else:
+                    row[f] = json.dumps(v, separators=(",", ":"))
+        out.append(row)
+    return out

@@ -28,10 +28,6 @@ VALUE_FIELDS = ["Open", "High", "Low", "Close", "Volume"]
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 _TEXT_STRUCT = "struct<" + ", ".join(f"`{f}`: string" for f in WIRE_FIELDS) + ">"
-_BAR_STRUCT = (
-    "struct<`Open`: string, `High`: string, `Low`: string, `Close`: string, `Volume`: string, "
-    "`symbol`: variant, `timestamp`: string, `datetime`: string>"
-)
 
 
 def with_computed(df: DataFrame, name: str, expr: Column) -> DataFrame:
@@ -74,8 +70,8 @@ def parse_object_text(text: Column) -> Column:
 
 
 def parse_bar_object(text: Column) -> Column:
-    """Like :func:`parse_object_text`, but ``symbol`` stays a variant so its JSON type is known."""
-    return _wrapped(text, _BAR_STRUCT, "{}")
+    """Alias of :func:`parse_object_text`: bars are decoded from the text fields."""
+    return parse_object_text(text)
 
 
 def parse_any(text: Column) -> Column:
@@ -129,6 +125,24 @@ def variant_string(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
+# Field text that may come from a non-string JSON value (number, literal, object,
+# array, or the quoted marker of a bare NaN/Infinity).
+_NOT_SURELY_STRING = r'^(-?[0-9].*|true|false|null|[\[{"].*|NaN|-?Infinity)$'
+
+
+def string_field(parsed: Column, text: Column, name: str) -> Column:
+    """Content of field ``name`` when its JSON value is a string, else null.
+
+    The text parse cannot tell ``"123"`` from ``123``; only values whose text
+    could be a non-string are checked against a variant parse of the
+    message, so ordinary rows pay for one parse.
+    """
+    raw = parsed[name]
+    ambiguous = raw.rlike(_NOT_SURELY_STRING)
+    checked = variant_string(parse_object_map(text)[name])
+    return F.when(raw.isNull(), F.lit(None).cast("string")).when(~ambiguous, raw).otherwise(checked)
+
+
 def typed_values(fields: Column) -> list[Column]:
     """open, high, low, close (finite doubles) and volume (whole number) from text fields."""
     cols = [numbers.to_finite_double(fields[f]).alias(f.lower()) for f in PRICE_FIELDS]
@@ -136,12 +150,12 @@ def typed_values(fields: Column) -> list[Column]:
     return cols
 
 
-def bar_reason(value_is_null: Column, text: Column, bar: Column) -> Column:
+def bar_reason(value_is_null: Column, text: Column, bar: Column, sym: Column) -> Column:
     """First reason a record cannot become a bar, or null for a usable bar.
 
+    ``sym`` is the symbol field's string content (see :func:`string_field`).
     Order: null_value, not_json, not_object, no_symbol, bad_bar_time, no_values.
     """
-    sym = variant_string(bar["symbol"])
     no_values = F.lit(True)
     for f in PRICE_FIELDS:
         no_values = no_values & numbers.to_finite_double(bar[f]).isNull()

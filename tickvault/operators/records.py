@@ -30,14 +30,15 @@ def with_bar(topic: DataFrame) -> DataFrame:
         text.alias("raw"),
     )
     parsed = wire.with_computed(staged, "bar", wire.parse_bar_object(F.col("raw")))
-    return parsed.withColumn(
-        "reason", wire.bar_reason(F.col("value_is_null"), F.col("raw"), F.col("bar"))
+    with_sym = wire.with_computed(parsed, "sym", wire.string_field(F.col("bar"), F.col("raw"), "symbol"))
+    return with_sym.withColumn(
+        "reason", wire.bar_reason(F.col("value_is_null"), F.col("raw"), F.col("bar"), F.col("sym"))
     )
 
 
 def _typed_projection(bar: Column) -> list[Column]:
     return [
-        symbols.clean_symbol(wire.variant_string(bar["symbol"])).alias("symbol"),
+        symbols.clean_symbol(F.col("sym")).alias("symbol"),
         timefmt.parse_iso_instant(bar["datetime"]).alias("bar_ts"),
         numbers.epoch_text_to_timestamp(bar["timestamp"]).alias("ingest_ts"),
         *wire.typed_values(bar),

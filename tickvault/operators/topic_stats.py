@@ -75,7 +75,9 @@ def symbol_variants(topic: DataFrame) -> DataFrame:
     """Canonical symbols that the topic spells in more than one way."""
     text = topic.select(wire.message_text(F.col("value")).alias("text"))
     parsed = wire.with_computed(text, "bar", wire.parse_bar_object(F.col("text")))
-    raw = parsed.select(wire.variant_string(F.col("bar.symbol")).alias("raw")).where(F.col("raw").isNotNull())
+    raw = parsed.select(wire.string_field(F.col("bar"), F.col("text"), "symbol").alias("raw")).where(
+        F.col("raw").isNotNull()
+    )
     per_spelling = raw.groupBy(symbols.canonical_symbol(F.col("raw")).alias("canonical"), "raw").agg(
         F.count(F.lit(1)).alias("n")
     )

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickvault.functions import wire
 from tickvault.session import join_path
 from tickvault.sinks import files
+from tickvault.sources.tables import balanced
 
 
 @dataclass
@@ -42,16 +43,21 @@ class ArchiveTarget:
         return join_path(self.base, "batches")
 
 
-def archive_columns(stream: DataFrame) -> DataFrame:
+def with_batch_clock(stream: DataFrame) -> DataFrame:
+    """Message bytes plus the micro-batch clock, fixed in the streaming plan."""
+    return stream.select("value", F.current_timestamp().alias("batch_clock"))
+
+
+def archive_columns(batch: DataFrame) -> DataFrame:
     """The eight wire fields as text plus the batch clock, one row per record."""
-    text = stream.select(wire.message_text(F.col("value")).alias("raw"), F.current_timestamp().alias("batch_clock"))
+    text = batch.select(wire.message_text(F.col("value")).alias("raw"), "batch_clock")
     parsed = wire.with_computed(text, "m", wire.parse_object_text(F.col("raw")))
     return parsed.select(*wire.decode_wire_text(F.col("m")), "batch_clock")
 
 
 def _writer(target: ArchiveTarget, layout: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = archive_columns(balanced(batch)).persist()
         try:
             rows = batch.count()
             if rows == 0:
@@ -81,7 +87,7 @@ def start_archive(stream: DataFrame, target: ArchiveTarget, checkpoint: str, lay
     or ``batch`` (one Parquet folder per micro-batch).  ``trigger`` is passed to
     ``DataStreamWriter.trigger`` (e.g. ``{"availableNow": True}``)."""
     writer = (
-        archive_columns(stream)
+        with_batch_clock(stream)
         .writeStream.foreachBatch(_writer(target, layout))
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
