@@ -351,3 +351,286 @@ def decode_text(topic_rows):
                     row[f] = json.dumps(v, separators=(",", ":"))
         out.append(row)
     return out
+
+
+# --- listing pages, watchlists, ledger (regular-expression reading of the pages) ----------
+
+import html as _html
+
+_TABLE = re.compile(r"<table\b.*?</table>", re.S | re.I)
+_ROW = re.compile(r"<tr\b[^>]*>(.*?)(?=<tr\b|</table>|$)", re.S | re.I)
+_CELL = re.compile(r"<t[dh]\b[^>]*>(.*?)(?=<t[dh]\b|</tr>|$)", re.S | re.I)
+
+
+def _cell_text(fragment):
+    fragment = re.sub(r"<br\s*/?>", " ", fragment, flags=re.I)
+    text = _html.unescape(re.sub(r"<[^>]+>", "", fragment))
+    return re.sub(r"\s+", " ", text).strip()
+
+
+def page_rows(page_html):
+    m = _TABLE.search(page_html or "")
+    if not m:
+        return []
+    rows = [[_cell_text(c) for c in _CELL.findall(r)] for r in _ROW.findall(m.group(0))]
+    if not rows:
+        return []
+    header = rows[0]
+    out = []
+    for pos, cells in enumerate(rows[1:]):
+        mapping = {}
+        for h, c in zip(header, cells):
+            mapping.setdefault(h, c)
+        out.append((pos, mapping))
+    return out
+
+
+def constituents(pages):
+    return [{"page_id": p["page_id"], "pos": pos, "cells": cells}
+            for p in pages for pos, cells in page_rows(p["html"])]
+
+
+def symbol_cells(pages):
+    out = []
+    for p in sorted(pages, key=lambda p: p["page_id"]):
+        for pos, cells in page_rows(p["html"]):
+            if "Symbol" in cells:
+                out.append(cells["Symbol"])
+    return out
+
+
+def listed(pages):
+    seen = []
+    for s in symbol_cells(pages):
+        s = s.replace(".", "-")
+        if s and s not in seen:
+            seen.append(s)
+    return seen
+
+
+def ledger(lines):
+    return {l["line"].strip() for l in lines if l["line"].strip()}
+
+
+def distinct_watch(watch):
+    out = []
+    for name in {w["list_name"] for w in watch}:
+        firsts = {}
+        for w in sorted((w for w in watch if w["list_name"] == name), key=lambda w: w["pos"]):
+            s = w["symbol"]
+            if s is None:
+                continue
+            s = s.replace(".", "-")
+            if s == "":
+                continue
+            firsts.setdefault(s, w["pos"])
+        for rank, (s, p) in enumerate(sorted(firsts.items(), key=lambda kv: kv[1])):
+            out.append({"list_name": name, "symbol": s, "first_pos": p, "rank": rank})
+    return out
+
+
+def chunks(ranked, size=50):
+    return [{"list_name": r["list_name"], "symbol": r["symbol"], "chunk_no": r["rank"] // size, "slot": r["rank"] % size}
+            for r in ranked]
+
+
+def chunk_requests(chunk_rows):
+    groups = {}
+    for r in chunk_rows:
+        groups.setdefault((r["list_name"], r["chunk_no"]), []).append(r)
+    return [{"list_name": k[0], "chunk_no": k[1], "tickers": " ".join(r["symbol"] for r in sorted(v, key=lambda r: r["slot"])),
+             "n_symbols": len(v)} for k, v in groups.items()]
+
+
+def universe_chunks(pages, size=50):
+    syms = listed(pages)
+    out = []
+    for i, s in enumerate(syms):
+        c = i // size
+        out.append({"symbol": s, "chunk_no": c, "slot": i % size, "tickers": " ".join(syms[c * size:(c + 1) * size])})
+    return out
+
+
+def watchlist_unknown(watch, pages):
+    known = {s.strip().upper().replace(".", "-") for s in symbol_cells(pages)}
+    out = []
+    for w in watch:
+        s = w["symbol"]
+        if s is None or s.strip() == "":
+            out.append({"entry_id": w["entry_id"], "list_name": w["list_name"], "symbol": s, "reason": "empty"})
+        elif s.strip().upper().replace(".", "-") not in known:
+            out.append({"entry_id": w["entry_id"], "list_name": w["list_name"], "symbol": s, "reason": "unknown"})
+    return out
+
+
+# --- provider answers ----------------------------------------------------------------
+
+def _nan_none(x):
+    return None if x is None or (isinstance(x, float) and math.isnan(x)) else x
+
+
+def provider_long(frames, requests):
+    first = {r["fetch_id"]: (r["tickers"].split() or [None])[0] for r in requests}
+    out = []
+    for f in frames:
+        for q in f["quotes"] or []:
+            vol = _nan_none(q["Volume"])
+            out.append({"fetch_id": f["fetch_id"], "symbol": q["symbol"] if q["symbol"] is not None else first.get(f["fetch_id"]),
+                        "bar_ts": naive(f["bar_ts"]), "open": _nan_none(q["Open"]), "high": _nan_none(q["High"]),
+                        "low": _nan_none(q["Low"]), "close": _nan_none(q["Close"]),
+                        "volume": None if vol is None else int(vol)})
+    return out
+
+
+def non_empty(bars):
+    return [b for b in bars if any(b[v] is not None for v in VALS)]
+
+
+def latest_fetch(bars, requests):
+    req_at = {r["fetch_id"]: naive(r["requested_at"]) for r in requests}
+    best = {}
+    for b in bars:
+        k = (req_at[b["fetch_id"]], b["fetch_id"])
+        if b["symbol"] not in best or k > best[b["symbol"]]:
+            best[b["symbol"]] = k
+    return [b for b in bars if (req_at[b["fetch_id"]], b["fetch_id"]) == best[b["symbol"]]]
+
+
+def missing(requests, bars):
+    got = {(b["fetch_id"], b["symbol"]) for b in bars}
+    out = set()
+    for r in requests:
+        for s in r["tickers"].split(" "):
+            if s and (r["fetch_id"], s) not in got:
+                out.add((r["fetch_id"], s))
+    return [{"fetch_id": f, "symbol": s} for f, s in out]
+
+
+def fetch_counts(requests, bars):
+    out = []
+    for r in requests:
+        mine = [b for b in bars if b["fetch_id"] == r["fetch_id"]]
+        out.append({"fetch_id": r["fetch_id"], "requested": len({s for s in r["tickers"].split(" ") if s}),
+                    "returned": len({b["symbol"] for b in mine}), "bars": len(mine), "non_empty_bars": len(non_empty(mine))})
+    return out
+
+
+def provider_conflicts(bars):
+    groups = {}
+    for b in non_empty(bars):
+        g = groups.setdefault((b["symbol"], b["bar_ts"]), [set(), set()])
+        g[0].add(tuple(b[v] for v in VALS))
+        g[1].add(b["fetch_id"])
+    return [{"symbol": k[0], "bar_ts": k[1], "versions": len(g[0]), "fetches": len(g[1])} for k, g in groups.items()
+            if len(g[0]) >= 2]
+
+
+def _near(a, b):
+    if a is None or b is None:
+        return a is None and b is None
+    return a == b or abs(a - b) <= 1e-6 * max(abs(a), abs(b))
+
+
+def publish_audit(bars, trows):
+    topic = {}
+    for t in trows:
+        topic.setdefault((t["symbol"], t["bar_ts"]), []).append(t)
+    out = {}
+    for b in non_empty(bars):
+        key = (b["fetch_id"], b["symbol"], b["bar_ts"])
+        cands = topic.get((b["symbol"], b["bar_ts"]), [])
+        if any(all(_near(b[v], t[v]) for v in VALS) for t in cands):
+            st = "found"
+        elif cands:
+            st = "stale"
+        else:
+            st = "absent"
+        if out.get(key) != "found":
+            out[key] = st
+    return [{"fetch_id": k[0], "symbol": k[1], "bar_ts": k[2], "status": s} for k, s in out.items()]
+
+
+# --- history responses -----------------------------------------------------------------
+
+def chart_status(r):
+    if r["http_status"] != 200 or r["body"] is None:
+        return "error", None
+    try:
+        doc = json.loads(r["body"])
+    except ValueError:
+        return "error", None
+    try:
+        res = doc["chart"]["result"]
+        if not isinstance(res, list) or not res:
+            return "error", None
+        first = res[0]
+        ts = first["timestamp"]
+        q = first["indicators"]["quote"][0]
+        arrays = [ts] + [q[f] for f in ["open", "high", "low", "close", "volume"]]
+    except (KeyError, IndexError, TypeError):
+        return "error", None
+    if any(not isinstance(a, list) for a in arrays) or len({len(a) for a in arrays}) != 1:
+        return "error", None
+    if len(ts) == 0:
+        return "empty", None
+    return "ok", arrays
+
+
+def chart_bars(responses):
+    out = []
+    for r in responses:
+        st, arrays = chart_status(r)
+        if st != "ok":
+            continue
+        ts, o, h, l, c, v = arrays
+        for i in range(len(ts)):
+            out.append({"response_id": r["response_id"], "pos": i, "symbol": r["symbol"],
+                        "bar_ts": dt.datetime(1970, 1, 1) + dt.timedelta(seconds=ts[i]), "open": o[i], "high": h[i],
+                        "low": l[i], "close": c[i], "volume": None if v[i] is None else int(v[i])})
+    return out
+
+
+def saved(pages, lines, responses):
+    done = ledger(lines)
+    todo = [s for s in listed(pages) if s not in done]
+    chosen = {}
+    for r in sorted(responses, key=lambda r: (naive(r["requested_at"]), r["response_id"])):
+        if r["symbol"] in todo and r["symbol"] not in chosen and chart_status(r)[0] == "ok":
+            chosen[r["symbol"]] = r
+    return chosen
+
+
+def backfill(pages, lines, responses):
+    chosen = saved(pages, lines, responses)
+    bars = chart_bars(list(chosen.values()))
+    return [{k: b[k] for k in ["symbol", "bar_ts", *VALS]} for b in bars]
+
+
+def until_complete(pages, lines, responses):
+    done = ledger(lines)
+    state = {s: ("ledger", None) if s in done else ("pending", None) for s in listed(pages)}
+    for r in sorted(responses, key=lambda r: (r["run_id"], naive(r["requested_at"]), r["response_id"])):
+        s = r["symbol"]
+        if s in state and state[s][0] == "pending" and chart_status(r)[0] == "ok":
+            state[s] = ("saved", r["run_id"])
+    return [{"symbol": s, "state": v[0], "run_id": v[1]} for s, v in state.items()]
+
+
+def progress(pages, lines, responses, run_id):
+    done = ledger(lines)
+    syms = listed(pages)
+    ok_runs = {}
+    for r in responses:
+        if chart_status(r)[0] == "ok":
+            ok_runs.setdefault(r["symbol"], set()).add(r["run_id"])
+    out = []
+    for i, s in enumerate(syms, start=1):
+        runs = ok_runs.get(s, set())
+        if s in done or any(x < run_id for x in runs):
+            o = "skipped"
+        elif run_id in runs:
+            o = "saved"
+        else:
+            o = "no_data"
+        out.append({"i": i, "n": len(syms), "symbol": s, "outcome": o})
+    return out
