@@ -1,19 +1,17 @@
 """Plain-SQL statements of some job results, for cross-checking in another engine.
 
-Each statement reads the recorded tables registered as views under their
-table names and returns the same rows as the job of the same name.  Only
-jobs whose rules SQL can state without a JSON or HTML parser are listed.
+Each ``<job>.sql`` file sits beside the operator module that computes the job
+and reads the recorded tables registered as views under their table names.
+Only jobs whose rules SQL can state without a JSON or HTML parser have one.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
-_SQL_DIR = Path(__file__).with_name("sql")
+_OPERATORS = Path(__file__).with_name("operators")
 
 
 def statements() -> dict[str, str]:
-    """Job name -> SQL text, from the ``sql`` folder beside this module."""
-    if not _SQL_DIR.is_dir():
-        return {}
-    return {p.stem: p.read_text() for p in sorted(_SQL_DIR.glob("*.sql"))}
+    """Job name -> SQL text."""
+    return {p.stem: p.read_text() for p in sorted(_OPERATORS.glob("*.sql"))}
