@@ -95,13 +95,24 @@ def write_csv_with_index(df: DataFrame, path: str, order_by: list[str]) -> None:
         .option("header", True)
         .option("emptyValue", "")
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
         .csv(path)
     )
 
 
 def read_csv_with_index(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a file written by :func:`write_csv_with_index`; empty cells read back as null."""
-    return spark.read.schema("index bigint, " + schema).option("header", True).option("multiLine", True).csv(path)
+    return (
+        spark.read.schema("index bigint, " + schema)
+        .option("header", True)
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
+        .csv(path)
+    )
 
 
 def symbol_csv_path(base: str, symbol: str) -> str:
