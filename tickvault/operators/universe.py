@@ -127,6 +127,15 @@ def watchlist_unknown_symbols(watchlist: DataFrame, pages: DataFrame) -> DataFra
 
 # --- ledger ---------------------------------------------------------------------
 
+def read_ledger_file(spark, path: str) -> DataFrame:
+    """Ledger lines from a text file or folder; a ledger that does not exist yet has no lines."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return spark.createDataFrame([], "line string")
+    return spark.read.schema("line string").text(path)
+
+
 def ledger_symbols(lines: DataFrame, column: str = "line") -> DataFrame:
     """Finished symbols: lines stripped of white space, blanks dropped, distinct, case kept."""
     cleaned = lines.select(symbols.strip_space(F.col(column)).alias("symbol"))
