@@ -119,3 +119,31 @@ def test_preview_is_untruncated_text(spark, base):
              "key_text": None if r["key"] is None else r["key"].decode("utf-8"),
              "value_text": None if r["value"] is None else r["value"].decode("utf-8")} for r in rows]
     assert_same_rows(rows_of(jobs.preview_topic(spark, base)), want)
+
+
+def test_bar_time_store_is_incremental(spark, base):
+    topic = read_table(spark, base, "quote_topic")
+    typed = records.typed_bars(topic)
+    store = join_path(fresh_dir(spark, "t-bar-time"), "store")
+    first = typed.where(F.col("partition") != 1)
+    archive_plan.write_by_bar_time(spark, first, store)
+    path = store.replace("file:", "")
+    before = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(path, "bar_date=*", "bar_hour=*", "*.parquet"))}
+    # the second load brings partition 1's records; folders it does not touch keep their files
+    second = typed.where(F.col("partition") == 1)
+    touched = {(r.d, r.h) for r in second.select(F.date_format("bar_ts", "yyyy-MM-dd").alias("d"),
+                                                F.date_format("bar_ts", "HH").alias("h")).distinct().collect()}
+    archive_plan.write_by_bar_time(spark, second, store)
+    after = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(path, "bar_date=*", "bar_hour=*", "*.parquet"))}
+    for p, m in before.items():
+        d = p.split("bar_date=")[1].split("/")[0]
+        h = p.split("bar_hour=")[1].split("/")[0]
+        if (d, h) not in touched:
+            assert after.get(p) == m
+    got = archive_plan.read_bar_time_store(spark, store)
+    want = typed.select("*", F.date_format("bar_ts", "yyyy-MM-dd").alias("bar_date"), F.date_format("bar_ts", "HH").alias("bar_hour"))
+    assert_same_rows(rows_of(got), rows_of(want))
+    assert all(len(r.bar_hour) == 2 for r in got.select("bar_hour").distinct().collect())
+    # loading the same rows again leaves the store as it was
+    archive_plan.write_by_bar_time(spark, second, store)
+    assert_same_rows(rows_of(archive_plan.read_bar_time_store(spark, store)), rows_of(want))

@@ -406,3 +406,8 @@ def stream_symbol_hour_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running records and distinct bars per symbol and market hour."""
     prepare(spark)
     return archive_plan.stream_symbol_hour_counts(spark, _topic_path(base_dir))
+
+
+def archive_by_bar_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed bars reorganised by UTC bar date and hour, read back with text partition values."""
+    return archive_plan.archive_by_bar_time(spark, _topic(spark, base_dir))
