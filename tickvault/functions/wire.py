@@ -41,6 +41,22 @@ def with_computed(df: DataFrame, name: str, expr: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
+def with_parsed(df: DataFrame, name: str, text: Column, schema: str, sentinel: str = "{}") -> DataFrame:
+    """Add column ``name``: ``text`` parsed as one JSON value of ``schema``, or null.
+
+    The wrapped array is materialised once (see :func:`with_computed`), then
+    its size check and first element are read from that column.
+    """
+    tmp = f"_{name}_wrapped"
+    staged = with_computed(df, tmp, _wrapped_array(text, schema, sentinel))
+    return staged.withColumn(name, F.when(_single(F.col(tmp), text), F.get(F.col(tmp), 0))).drop(tmp)
+
+
+def with_wire_text(df: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the eight wire fields as text (struct column ``name``), parsing each message once."""
+    return with_parsed(df, name, text, _TEXT_STRUCT)
+
+
 def message_text(value: Column) -> Column:
     """Kafka ``value`` bytes as UTF-8 text."""
     return value.cast("string")
@@ -69,6 +85,10 @@ def parse_object_text(text: Column) -> Column:
     return _wrapped(text, _TEXT_STRUCT, "{}")
 
 
+def text_struct_schema() -> str:
+    return _TEXT_STRUCT
+
+
 def parse_bar_object(text: Column) -> Column:
     """Alias of :func:`parse_object_text`: bars are decoded from the text fields."""
     return parse_object_text(text)

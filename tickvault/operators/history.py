@@ -176,32 +176,33 @@ def _near(a: Column, b: Column, rel: float = 1e-6) -> Column:
 
 
 def reconcile(history: DataFrame, archive: DataFrame) -> DataFrame:
-    """Per symbol on both sides: equal, differ, history_only and archive_only bars over the common span."""
-    def span(df: DataFrame, tag: str) -> DataFrame:
-        return df.groupBy("symbol").agg(F.min("bar_ts").alias(f"{tag}_lo"), F.max("bar_ts").alias(f"{tag}_hi"))
+    """Per symbol on both sides: equal, differ, history_only and archive_only bars over the common span.
 
-    spans = span(history, "h").join(span(archive, "a"), "symbol").select(
-        "symbol", F.greatest("h_lo", "a_lo").alias("lo"), F.least("h_hi", "a_hi").alias("hi")
-    )
-
-    return _reconcile_counts(history, archive, spans)
-
-
-def _reconcile_counts(history: DataFrame, archive: DataFrame, spans: DataFrame) -> DataFrame:
-    def clip(df: DataFrame, tag: str) -> DataFrame:
-        inside = df.join(spans, "symbol").where((F.col("bar_ts") >= F.col("lo")) & (F.col("bar_ts") <= F.col("hi")))
-        return inside.select(
-            "symbol", "bar_ts", F.lit(True).alias(f"{tag}_present"), *[F.col(v).alias(f"{tag}_{v}") for v in VALUES]
+    One full outer join on (symbol, bar_ts) reads each side once.  The common
+    span per symbol (later first bar to earlier last bar) is a partial
+    aggregate over that join's output, and only the per-symbol spans are
+    joined back, so both consumers share the join's shuffles.
+    """
+    h = history.select("symbol", "bar_ts", F.lit(True).alias("h_present"), *[F.col(v).alias(f"h_{v}") for v in VALUES])
+    a = archive.select("symbol", "bar_ts", F.lit(True).alias("a_present"), *[F.col(v).alias(f"a_{v}") for v in VALUES])
+    both = h.join(a, ["symbol", "bar_ts"], "full_outer")
+    has_h = F.coalesce(F.col("h_present"), F.lit(False))
+    has_a = F.coalesce(F.col("a_present"), F.lit(False))
+    spans = (
+        both.groupBy("symbol")
+        .agg(
+            F.min(F.when(has_h, F.col("bar_ts"))).alias("h_lo"), F.max(F.when(has_h, F.col("bar_ts"))).alias("h_hi"),
+            F.min(F.when(has_a, F.col("bar_ts"))).alias("a_lo"), F.max(F.when(has_a, F.col("bar_ts"))).alias("a_hi"),
         )
-
-    both = clip(history, "h").join(clip(archive, "a"), ["symbol", "bar_ts"], "full_outer")
+        .where(F.col("h_lo").isNotNull() & F.col("a_lo").isNotNull())
+        .select("symbol", F.greatest("h_lo", "a_lo").alias("lo"), F.least("h_hi", "a_hi").alias("hi"))
+    )
     same = F.lit(True)
     for v in VALUES:
         same = same & _near(F.col(f"h_{v}"), F.col(f"a_{v}"))
-    h = F.coalesce(F.col("h_present"), F.lit(False))
-    a = F.coalesce(F.col("a_present"), F.lit(False))
-    kind = F.when(h & a, F.when(same, "equal").otherwise("differ")).when(h, "history_only").otherwise("archive_only")
-    counts = both.select("symbol", kind.alias("kind")).groupBy("symbol").agg(
+    kind = F.when(has_h & has_a, F.when(same, "equal").otherwise("differ")).when(has_h, "history_only").otherwise("archive_only")
+    inside = both.join(spans, "symbol").where((F.col("bar_ts") >= F.col("lo")) & (F.col("bar_ts") <= F.col("hi")))
+    counts = inside.select("symbol", kind.alias("kind")).groupBy("symbol").agg(
         *[F.count(F.when(F.col("kind") == k, 1)).alias(k) for k in ("equal", "differ", "history_only", "archive_only")]
     )
     result = spans.select("symbol").join(counts, "symbol", "left")

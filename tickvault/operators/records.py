@@ -29,7 +29,7 @@ def with_bar(topic: DataFrame) -> DataFrame:
         F.col("value").isNull().alias("value_is_null"),
         text.alias("raw"),
     )
-    parsed = wire.with_computed(staged, "bar", wire.parse_bar_object(F.col("raw")))
+    parsed = wire.with_wire_text(staged, "bar", F.col("raw"))
     with_sym = wire.with_computed(parsed, "sym", wire.string_field(F.col("bar"), F.col("raw"), "symbol"))
     return with_sym.withColumn(
         "reason", wire.bar_reason(F.col("value_is_null"), F.col("raw"), F.col("bar"), F.col("sym"))
@@ -81,7 +81,7 @@ def decode_messages(topic: DataFrame) -> DataFrame:
     Records that are null, not JSON or not an object give eight nulls.
     """
     text = topic.select(wire.message_text(F.col("value")).alias("raw"))
-    parsed = wire.with_computed(text, "m", wire.parse_object_text(F.col("raw")))
+    parsed = wire.with_wire_text(text, "m", F.col("raw"))
     return parsed.select(*wire.decode_wire_text(F.col("m")))
 
 

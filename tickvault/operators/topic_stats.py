@@ -46,13 +46,17 @@ def retry_copies(topic: DataFrame) -> DataFrame:
     partial aggregate; only digests seen more than once are joined back, and
     adaptive execution splits a hot digest across tasks.
     """
-    text = wire.message_text(F.col("value"))
-    objects = topic.where(F.col("value").isNotNull()).select(
+    staged = topic.where(F.col("value").isNotNull()).select(
         "topic", "partition", "offset", "timestamp",
         F.sha2(F.col("value"), 256).alias("digest"),
         F.length(F.col("value")).alias("nbytes"),
-        wire.parse_object_map(text).isNotNull().alias("is_object"),
-    ).where(F.col("is_object"))
+        wire.message_text(F.col("value")).alias("text"),
+    )
+    objects = (
+        wire.with_parsed(staged, "obj", F.col("text"), "map<string,string>")
+        .where(F.col("obj").isNotNull())
+        .drop("text", "obj")
+    )
     groups = (
         objects.groupBy("digest", "nbytes")
         .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("timestamp", "partition", "offset")).alias("orig"))
@@ -74,7 +78,7 @@ def retry_copies(topic: DataFrame) -> DataFrame:
 def symbol_variants(topic: DataFrame) -> DataFrame:
     """Canonical symbols that the topic spells in more than one way."""
     text = topic.select(wire.message_text(F.col("value")).alias("text"))
-    parsed = wire.with_computed(text, "bar", wire.parse_bar_object(F.col("text")))
+    parsed = wire.with_wire_text(text, "bar", F.col("text"))
     raw = parsed.select(wire.string_field(F.col("bar"), F.col("text"), "symbol").alias("raw")).where(
         F.col("raw").isNotNull()
     )
@@ -94,8 +98,9 @@ def field_census(topic: DataFrame) -> DataFrame:
     A bare NaN parses as a double NaN inside the variant, a JSON string as a
     string, so the kinds are told apart exactly.
     """
-    text = wire.message_text(F.col("value"))
-    fields = topic.select(F.explode(wire.parse_object_map(text)).alias("field", "v"))
+    texts = topic.select(wire.message_text(F.col("value")).alias("text"))
+    objects = wire.with_parsed(texts, "obj", F.col("text"), "map<string,variant>")
+    fields = objects.select(F.explode("obj").alias("field", "v"))
     kind = F.schema_of_variant(F.col("v"))
     return fields.groupBy("field").agg(
         F.count(F.lit(1)).alias("records"),

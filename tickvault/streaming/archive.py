@@ -51,7 +51,7 @@ def with_batch_clock(stream: DataFrame) -> DataFrame:
 def archive_columns(batch: DataFrame) -> DataFrame:
     """The eight wire fields as text plus the batch clock, one row per record."""
     text = batch.select(wire.message_text(F.col("value")).alias("raw"), "batch_clock")
-    parsed = wire.with_computed(text, "m", wire.parse_object_text(F.col("raw")))
+    parsed = wire.with_wire_text(text, "m", F.col("raw"))
     return parsed.select(*wire.decode_wire_text(F.col("m")), "batch_clock")
 
 
