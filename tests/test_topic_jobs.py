@@ -105,3 +105,37 @@ def test_approximate_jobs_within_bounds(spark, case):
             target = math.ceil(q * len(day))
             ranks = [i + 1 for i, x in enumerate(day) if abs(x - got) < 1e-6]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(day) + 1e-9
+
+
+def test_offset_gaps_small_blocks(spark):
+    from tickvault.operators import topic_stats
+    from pyspark.sql import functions as F
+
+    # made-up offsets: holes inside blocks, across block edges, and a repeated offset
+    offsets = [0, 1, 2, 5, 6, 9, 10, 10, 30, 31, 32, 47]
+    rows = [("t", 1, o) for o in offsets] + [("t", 2, o) for o in (100, 101, 102)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint")
+    got = sorted((r.partition, r.gap_start, r.gap_end, r.missing) for r in topic_stats.offset_gaps(df, block=8).collect())
+    assert got == [(1, 3, 4, 2), (1, 7, 8, 2), (1, 11, 29, 19), (1, 33, 46, 14)]
+
+
+def test_offset_gaps_add_up(spark, case):
+    base, rows, _typed = case
+    total = sum(p["gaps"] for p in ref.partition_offsets(rows))
+    got = jobs.offset_gaps(spark, base).agg({"missing": "sum"}).first()[0] or 0
+    assert got == total
+
+
+def test_universe_archive_gaps(spark, case, data_dir):
+    base, _rows, typed = case
+    pages = pq.read_table(f"{base}/listing_pages.parquet").to_pylist()
+    listed = set(ref.listed(pages))
+    archived = {}
+    for r in typed:
+        a = archived.setdefault(r["symbol"], [0, None])
+        a[0] += 1
+        a[1] = r["bar_ts"] if a[1] is None or r["bar_ts"] > a[1] else a[1]
+    want = [{"symbol": s, "listed": True, "records": 0, "last_bar_ts": None, "gap": "no_bars"} for s in listed if s not in archived]
+    want += [{"symbol": s, "listed": False, "records": a[0], "last_bar_ts": a[1], "gap": "not_listed"}
+             for s, a in archived.items() if s not in listed]
+    assert_same_rows(rows_of(jobs.universe_archive_gaps(spark, base)), want)

@@ -411,3 +411,15 @@ def stream_symbol_hour_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def archive_by_bar_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed bars reorganised by UTC bar date and hour, read back with text partition values."""
     return archive_plan.archive_by_bar_time(spark, _topic(spark, base_dir))
+
+
+# --- monitoring ---------------------------------------------------------------------
+
+def offset_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing offset ranges per topic partition (records lost or never written)."""
+    return topic_stats.offset_gaps(_topic(spark, base_dir))
+
+
+def universe_archive_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listed symbols without archived bars and archived symbols no page lists."""
+    return universe.universe_archive_gaps(_pages(spark, base_dir), _typed(spark, base_dir))

@@ -142,3 +142,37 @@ def raw_messages(topic: DataFrame) -> DataFrame:
         "topic", "partition", "offset", "raw", "is_json",
         F.when(F.col("is_json"), wire.json_top_type(F.col("raw"))).alias("top_type"),
     )
+
+
+OFFSET_BLOCK = 1 << 20
+
+
+def offset_gaps(topic: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Missing offset ranges per topic partition: (gap_start, gap_end, missing).
+
+    Offsets are cut into blocks of ``block`` consecutive values; each block's
+    sorted offsets (at most ``block`` longs) are scanned for holes with array
+    functions, and holes between blocks come from one summary row per block.
+    No task ever holds more than one block, however large a partition is.
+    """
+    keyed = topic.select("topic", "partition", "offset", F.floor(F.col("offset") / F.lit(block)).alias("blk"))
+    blocks = keyed.groupBy("topic", "partition", "blk").agg(
+        F.array_sort(F.array_distinct(F.collect_list("offset"))).alias("offs")
+    )
+    n = F.size("offs")
+    pairs = F.arrays_zip(F.slice("offs", 1, n - 1).alias("a"), F.slice("offs", 2, n - 1).alias("b"))
+    inner = blocks.select(
+        "topic", "partition",
+        F.explode(F.filter(pairs, lambda p: p["b"] - p["a"] > 1)).alias("p"),
+    ).select("topic", "partition", (F.col("p.a") + 1).alias("gap_start"), (F.col("p.b") - 1).alias("gap_end"))
+    from pyspark.sql import Window
+
+    bounds = blocks.select("topic", "partition", "blk", F.element_at("offs", 1).alias("lo"), F.element_at("offs", -1).alias("hi"))
+    prev_hi = F.lag("hi").over(Window.partitionBy("topic", "partition").orderBy("blk"))
+    between = (
+        bounds.withColumn("prev_hi", prev_hi)
+        .where(F.col("prev_hi").isNotNull() & (F.col("lo") - F.col("prev_hi") > 1))
+        .select("topic", "partition", (F.col("prev_hi") + 1).alias("gap_start"), (F.col("lo") - 1).alias("gap_end"))
+    )
+    gaps = inner.unionByName(between)
+    return gaps.withColumn("missing", F.col("gap_end") - F.col("gap_start") + 1)

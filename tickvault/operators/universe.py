@@ -146,3 +146,22 @@ def pending_symbols(pages: DataFrame, ledger_lines: DataFrame) -> DataFrame:
     """Listed symbols the ledger does not mark as finished, with their listing position."""
     listed = listed_symbols(pages)
     return listed.join(ledger_symbols(ledger_lines), "symbol", "left_anti").select("symbol", "pos")
+
+
+def universe_archive_gaps(pages: DataFrame, typed_bars: DataFrame) -> DataFrame:
+    """Symbols listed but never archived, and archived symbols that no page lists.
+
+    Both sides are reduced to one row per symbol before the outer join (bars
+    by a partial aggregate), so the join is between two small tables.
+    """
+    listed = listed_symbols(pages).select("symbol", F.lit(True).alias("listed"))
+    archived = typed_bars.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("records"), F.max("bar_ts").alias("last_bar_ts")
+    )
+    both = listed.join(archived, "symbol", "full_outer")
+    is_listed = F.coalesce(F.col("listed"), F.lit(False))
+    gap = F.when(is_listed & F.col("records").isNull(), "no_bars").when(~is_listed, "not_listed")
+    return both.select(
+        "symbol", is_listed.alias("listed"), F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"),
+        "last_bar_ts", gap.alias("gap"),
+    ).where(F.col("gap").isNotNull())
