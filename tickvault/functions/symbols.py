@@ -10,8 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space, as str.strip() removes it.
-_EDGE_SPACE = r"^[\s\p{Z}\x{0085}\x{FEFF}]+|[\s\p{Z}\x{0085}\x{FEFF}]+$"
+# White space removed from both ends of a symbol or ledger line: the characters
+# Python's str.strip() removes (ASCII controls 9-13 and 28-31, space, NEL, NBSP,
+# and the Unicode space, line and paragraph separators).
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def normalize_symbol(c: Column) -> Column:
@@ -22,9 +28,10 @@ def normalize_symbol(c: Column) -> Column:
 def strip_space(c: Column) -> Column:
     """Remove surrounding white space of any kind (spaces, tabs, CR, NBSP).
 
-    ``trim`` only removes spaces, so a regular expression is used instead.
+    ``trim`` only removes spaces; ``btrim`` with the full set removes them all
+    without a regular expression.
     """
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def clean_symbol(c: Column) -> Column:

@@ -170,26 +170,6 @@ def typed_values(fields: Column) -> list[Column]:
     return cols
 
 
-def bar_reason(value_is_null: Column, text: Column, bar: Column, sym: Column) -> Column:
-    """First reason a record cannot become a bar, or null for a usable bar.
-
-    ``sym`` is the symbol field's string content (see :func:`string_field`).
-    Order: null_value, not_json, not_object, no_symbol, bad_bar_time, no_values.
-    """
-    no_values = F.lit(True)
-    for f in PRICE_FIELDS:
-        no_values = no_values & numbers.to_finite_double(bar[f]).isNull()
-    no_values = no_values & numbers.to_whole(bar["Volume"]).isNull()
-    return (
-        F.when(value_is_null, F.lit("null_value"))
-        .when(bar.isNull() & ~is_json_value(text), F.lit("not_json"))
-        .when(bar.isNull(), F.lit("not_object"))
-        .when(sym.isNull() | (symbols.strip_space(sym) == ""), F.lit("no_symbol"))
-        .when(timefmt.parse_iso_instant(bar["datetime"]).isNull(), F.lit("bad_bar_time"))
-        .when(no_values, F.lit("no_values"))
-    )
-
-
 def encode_bar_message(symbol: Column, bar_ts: Column, ingest_ts: Column,
                        open_: Column, high: Column, low: Column, close: Column,
                        volume: Column) -> Column:

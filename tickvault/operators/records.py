@@ -21,7 +21,11 @@ VALUE_COLUMNS = ["open", "high", "low", "close", "volume"]
 
 
 def with_bar(topic: DataFrame) -> DataFrame:
-    """Add ``raw`` (value as text), ``bar`` (parsed object or null) and ``reason``."""
+    """Add ``raw`` (value as text), ``bar`` (parsed text fields), ``t`` (typed fields) and ``reason``.
+
+    Each stage is materialised once per row, so the typed values computed for
+    the reason are the same ones the typed output returns.
+    """
     text = wire.message_text(F.col("value"))
     staged = topic.select(
         *RECORD_KEY,
@@ -31,18 +35,40 @@ def with_bar(topic: DataFrame) -> DataFrame:
     )
     parsed = wire.with_wire_text(staged, "bar", F.col("raw"))
     with_sym = wire.with_computed(parsed, "sym", wire.string_field(F.col("bar"), F.col("raw"), "symbol"))
-    return with_sym.withColumn(
-        "reason", wire.bar_reason(F.col("value_is_null"), F.col("raw"), F.col("bar"), F.col("sym"))
+    bar = F.col("bar")
+    typed = wire.with_computed(
+        with_sym,
+        "t",
+        F.struct(
+            symbols.clean_symbol(F.col("sym")).alias("symbol"),
+            timefmt.parse_iso_instant(bar["datetime"]).alias("bar_ts"),
+            numbers.epoch_text_to_timestamp(bar["timestamp"]).alias("ingest_ts"),
+            *wire.typed_values(bar),
+        ),
+    )
+    return typed.withColumn("reason", _reason())
+
+
+def _reason() -> Column:
+    """First reason a record cannot become a bar, or null for a usable bar.
+
+    Order: null_value, not_json, not_object, no_symbol, bad_bar_time, no_values.
+    """
+    bar, t = F.col("bar"), F.col("t")
+    no_values = F.lit(True)
+    for v in VALUE_COLUMNS:
+        no_values = no_values & t[v].isNull()
+    return (
+        F.when(F.col("value_is_null"), F.lit("null_value"))
+        .when(bar.isNull() & ~wire.is_json_value(F.col("raw")), F.lit("not_json"))
+        .when(bar.isNull(), F.lit("not_object"))
+        .when(t["symbol"].isNull() | (t["symbol"] == ""), F.lit("no_symbol"))
+        .when(t["bar_ts"].isNull(), F.lit("bad_bar_time"))
+        .when(no_values, F.lit("no_values"))
     )
 
 
-def _typed_projection(bar: Column) -> list[Column]:
-    return [
-        symbols.clean_symbol(F.col("sym")).alias("symbol"),
-        timefmt.parse_iso_instant(bar["datetime"]).alias("bar_ts"),
-        numbers.epoch_text_to_timestamp(bar["timestamp"]).alias("ingest_ts"),
-        *wire.typed_values(bar),
-    ]
+TYPED_FIELDS = ["symbol", "bar_ts", "ingest_ts", *VALUE_COLUMNS]
 
 
 def typed_bars(topic: DataFrame) -> DataFrame:
@@ -53,7 +79,7 @@ def typed_bars(topic: DataFrame) -> DataFrame:
     finite doubles and volume a whole number; unreadable values are null.
     """
     decoded = with_bar(topic).where(F.col("reason").isNull())
-    return decoded.select(*RECORD_KEY, "sent_ts", *_typed_projection(F.col("bar")))
+    return decoded.select(*RECORD_KEY, "sent_ts", *[F.col(f"t.{c}").alias(c) for c in TYPED_FIELDS])
 
 
 def quarantine(topic: DataFrame, with_raw: bool = False) -> DataFrame:
@@ -70,7 +96,7 @@ def split_bars_and_rejects(topic: DataFrame) -> DataFrame:
     from a single scan of the batch.
     """
     decoded = with_bar(topic)
-    return decoded.select(*RECORD_KEY, "sent_ts", *_typed_projection(F.col("bar")), "reason", "raw")
+    return decoded.select(*RECORD_KEY, "sent_ts", *[F.col(f"t.{c}").alias(c) for c in TYPED_FIELDS], "reason", "raw")
 
 
 def decode_messages(topic: DataFrame) -> DataFrame:
