@@ -147,3 +147,13 @@ def test_bar_time_store_is_incremental(spark, base):
     # loading the same rows again leaves the store as it was
     archive_plan.write_by_bar_time(spark, second, store)
     assert_same_rows(rows_of(archive_plan.read_bar_time_store(spark, store)), rows_of(want))
+
+
+def test_console_preview_and_flush_options(spark, base, capfd):
+    from tickvault.streaming import raw
+
+    stream = topic_source.file_stream(spark, table_path(base, "quote_topic"))
+    query = stream_bars.start_preview(stream, {"availableNow": True})
+    query.awaitTermination()
+    assert query.exception() is None
+    assert raw.kafka_flush_options() == {"minOffsetsPerTrigger": 100, "maxTriggerDelay": "10s"}

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.functions import numbers, symbols, timefmt
+from tickvault.functions import numbers, timefmt
 
 # Field names of a bar message, in wire order (case-sensitive).
 WIRE_FIELDS = ["Open", "High", "Low", "Close", "Volume", "symbol", "timestamp", "datetime"]
@@ -85,19 +85,6 @@ def parse_object_text(text: Column) -> Column:
     return _wrapped(text, _TEXT_STRUCT, "{}")
 
 
-def text_struct_schema() -> str:
-    return _TEXT_STRUCT
-
-
-def parse_bar_object(text: Column) -> Column:
-    """Alias of :func:`parse_object_text`: bars are decoded from the text fields."""
-    return parse_object_text(text)
-
-
-def parse_any(text: Column) -> Column:
-    """Any single JSON value as a variant; invalid text gives SQL null."""
-    return _wrapped(text, "variant", "0")
-
 
 def parse_object_map(text: Column) -> Column:
     """Top-level fields of a JSON-object message as ``map<string, variant>``, else null."""

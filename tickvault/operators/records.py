@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 from tickvault.functions import numbers, symbols, timefmt, wire
 
 RECORD_KEY = ["topic", "partition", "offset"]
-TYPED_COLUMNS = [
-    "topic", "partition", "offset", "sent_ts", "symbol", "bar_ts", "ingest_ts",
-    "open", "high", "low", "close", "volume",
-]
 VALUE_COLUMNS = ["open", "high", "low", "close", "volume"]
 
 
@@ -89,15 +85,6 @@ def quarantine(topic: DataFrame, with_raw: bool = False) -> DataFrame:
     return decoded.select(*cols)
 
 
-def split_bars_and_rejects(topic: DataFrame) -> DataFrame:
-    """Both outcomes in one pass: typed columns plus ``reason`` and ``raw``.
-
-    Used by writers that route usable rows and rejects to different sinks
-    from a single scan of the batch.
-    """
-    decoded = with_bar(topic)
-    return decoded.select(*RECORD_KEY, "sent_ts", *[F.col(f"t.{c}").alias(c) for c in TYPED_FIELDS], "reason", "raw")
-
 
 def decode_messages(topic: DataFrame) -> DataFrame:
     """The eight wire fields as text, exactly one row per record.

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.session import join_path
 
 ARCHIVE_TEXT_SCHEMA = (
     "Open string, High string, Low string, Close string, Volume string, "
@@ -113,7 +112,3 @@ def read_csv_with_index(spark: SparkSession, path: str, schema: str) -> DataFram
         .option("escape", '"')
         .csv(path)
     )
-
-
-def symbol_csv_path(base: str, symbol: str) -> str:
-    return join_path(base, f"symbol={symbol}")
