@@ -43,6 +43,13 @@ def test_archive_layout_restart_and_replay(spark, base):
     assert archive.read_archive(spark, target.json_path, "json").count() == first
     log = archive.read_batch_log(spark, target).agg(F.sum("rows")).first()[0]
     assert log == first
+    # per-batch counts are also reported as observed metrics of the stream
+    stream = topic_source.file_stream(spark, topic_dir)
+    q = archive.start_archive(stream, archive.ArchiveTarget(join_path(out, "b"), "obs"), join_path(out, "ckpt-obs"),
+                              trigger={"availableNow": True})
+    archive_plan.run(q)
+    metrics = [p["observedMetrics"]["archive-obs"]["rows"] for p in q.recentProgress if p.get("observedMetrics")]
+    assert sum(metrics) == first
     # restart on the same checkpoint: nothing new is archived
     archive_plan.archive_topic(spark, topic_dir, join_path(out, "a"), "c1", checkpoint=ckpt, max_files_per_trigger=1)
     assert archive.read_archive(spark, target.parquet_path).count() == first

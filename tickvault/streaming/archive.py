@@ -48,6 +48,19 @@ def with_batch_clock(stream: DataFrame) -> DataFrame:
     return stream.select("value", F.current_timestamp().alias("batch_clock"))
 
 
+def observed(stream: DataFrame, name: str = "archive") -> DataFrame:
+    """Count rows and null values per micro-batch as observed metrics.
+
+    The counts appear in each progress report (``observedMetrics``) without
+    an extra action on the batch.
+    """
+    return stream.observe(
+        name,
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
+    )
+
+
 def archive_columns(batch: DataFrame) -> DataFrame:
     """The eight wire fields as text plus the batch clock, one row per record."""
     text = batch.select(wire.message_text(F.col("value")).alias("raw"), "batch_clock")
@@ -87,7 +100,7 @@ def start_archive(stream: DataFrame, target: ArchiveTarget, checkpoint: str, lay
     or ``batch`` (one Parquet folder per micro-batch).  ``trigger`` is passed to
     ``DataStreamWriter.trigger`` (e.g. ``{"availableNow": True}``)."""
     writer = (
-        with_batch_clock(stream)
+        with_batch_clock(observed(stream, f"archive-{target.consumer}"))
         .writeStream.foreachBatch(_writer(target, layout))
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
