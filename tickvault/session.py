@@ -95,5 +95,8 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(archive)
+    try:
+        spark.sparkContext.addPyFile(archive)
+    except Exception:  # Spark Connect sessions ship Python files as artifacts
+        spark.addArtifacts(archive, pyfile=True)
     spark.conf.set(_SHIPPED_CONF, "true")

@@ -34,7 +34,11 @@ def balanced(df: DataFrame) -> DataFrame:
     reading many files the scan already has more splits than cores, and the
     DataFrame is returned unchanged (no extra shuffle).
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    if splits < target:
         return df.repartition(target)
     return df
