@@ -164,3 +164,20 @@ def test_console_preview_and_flush_options(spark, base, capfd):
     query.awaitTermination()
     assert query.exception() is None
     assert raw.kafka_flush_options() == {"minOffsetsPerTrigger": 100, "maxTriggerDelay": "10s"}
+
+
+def test_publish_then_archive_end_to_end(spark, base):
+    from tickvault.plans import publish
+
+    run = publish.prepare_run(read_table(spark, base, "provider_frames"), read_table(spark, base, "fetch_requests"))
+    messages = run.messages.cache()
+    out = fresh_dir(spark, "t-publish")
+    topic_dir = join_path(out, "topic")
+    publish.publish_folder(messages, topic_dir)
+    target = archive_plan.archive_topic(spark, topic_dir, join_path(out, "archive"), "e2e")
+    got = rows_of(archive_plan.typed_archive(spark, target))
+    want = rows_of(messages)
+    assert_same_rows(got, want, ["symbol", "bar_ts", "ingest_ts", "open", "high", "low", "close", "volume"])
+    per_run = run.per_run.collect()
+    assert sum(r.published for r in per_run) == messages.count()
+    assert run.missing.count() >= 0

@@ -71,7 +71,7 @@ def zip_bars(classified: DataFrame) -> DataFrame:
     exploded = ok.select("response_id", "symbol", F.posexplode(zipped).alias("pos", "z"))
     return exploded.select(
         "response_id", F.col("pos").cast("bigint").alias("pos"), "symbol",
-        F.timestamp_seconds(F.col("z.t").cast("bigint")).alias("bar_ts"),
+        F.timestamp_seconds(F.col("z.t")).alias("bar_ts"),
         *[F.col(f"z.{f}").alias(f) for f in ["open", "high", "low", "close"]],
         F.col("z.volume").cast("bigint").alias("volume"),
     )
