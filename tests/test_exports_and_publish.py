@@ -161,3 +161,24 @@ def test_replay_offset_range(spark, data_dir):
     assert jobs.replay_offset_range(spark, base, {}).count() == 0
     assert jobs.replay_offset_range(spark, base, {("market-bars", 0): (lo, lo)}).count() == 0
     assert jobs.replay_offset_range(spark, base).count() == len(ref.typed_rows(rows))
+
+
+def test_backfill_run_writes_files_ledger_and_report(spark, tables):
+    base, t = tables
+    state = fresh_dir(spark, "t-backfill")
+    bars = backfill_plan.save_history(
+        spark, read_table(spark, base, "listing_pages"), read_table(spark, base, "ledger_lines"),
+        read_table(spark, base, "chart_responses"), state,
+    )
+    history = ref.backfill(t["listing_pages"], t["ledger_lines"], t["chart_responses"])
+    assert bars.count() == len(history)
+    path = state.replace("file:", "")
+    saved = {os.path.basename(p)[len("symbol="):] for p in glob.glob(os.path.join(path, "csv", "symbol=*"))}
+    assert saved == {b["symbol"] for b in history}
+    appended = [l.rstrip("\n") for f in sorted(glob.glob(os.path.join(path, "ledger", "run=all", "*.txt"))) for l in open(f)]
+    chosen = ref.saved(t["listing_pages"], t["ledger_lines"], t["chart_responses"])
+    order = [r["symbol"] for r in sorted(chosen.values(), key=lambda r: (ref.naive(r["requested_at"]), r["response_id"]))]
+    assert appended == order
+    report = spark.read.json(os.path.join(path, "report")).collect()
+    assert {r.outcome for r in report} <= {"skipped", "saved", "no_data"}
+    assert len(report) == len(ref.listed(t["listing_pages"]))

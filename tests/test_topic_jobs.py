@@ -139,3 +139,22 @@ def test_universe_archive_gaps(spark, case, data_dir):
     want += [{"symbol": s, "listed": False, "records": a[0], "last_bar_ts": a[1], "gap": "not_listed"}
              for s, a in archived.items() if s not in listed]
     assert_same_rows(rows_of(jobs.universe_archive_gaps(spark, base)), want)
+
+
+def test_quarantine_job_routes_bars_and_dead_letters(spark, case):
+    from tickvault.plans import archive as archive_plan
+    from tickvault.session import fresh_dir
+    from tickvault.sources.tables import read_table
+
+    base, rows, typed = case
+    want = [{"topic": r["topic"], "partition": r["partition"], "offset": r["offset"], "reason": ref.reason(r["value"])}
+            for r in rows if ref.reason(r["value"]) is not None]
+    assert_same_rows(rows_of(jobs.quarantine_messages(spark, base)), want)
+    bars_path, dead_path = archive_plan.route_records(spark, read_table(spark, base, "quote_topic"), fresh_dir(spark, "t-route"))
+    assert spark.read.parquet(bars_path).count() == len(typed)
+    dead = spark.read.parquet(dead_path)
+    assert dead.count() == len(want)
+    by_key = {(r["topic"], r["partition"], r["offset"]): r["value"] for r in rows}
+    for r in dead.collect():
+        raw = by_key[(r.topic, r.partition, r.offset)]
+        assert r.raw == (None if raw is None else raw.decode("utf-8"))

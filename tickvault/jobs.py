@@ -39,17 +39,34 @@ def typed_archive_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records that cannot become a bar, with the first reason."""
-    return records.quarantine(_topic(spark, base_dir))
+    """Records that cannot become a bar, with the first reason.
+
+    The run routes the topic once: usable bars and dead letters (with their
+    raw text) are written to separate stores in the work folder, and the
+    dead-letter store is read back.
+    """
+    from tickvault.session import fresh_dir
+
+    _bars, dead = archive_plan.route_records(spark, _topic(spark, base_dir), fresh_dir(spark, "routed"))
+    return spark.read.parquet(dead).select("topic", "partition", "offset", "reason")
 
 
 def replay_offset_range(spark: SparkSession, base_dir: str,
                         ranges: dict[tuple[str, int], tuple[int, int]] | None = None) -> DataFrame:
-    """Typed bars of chosen offset ranges; by default every partition's whole range."""
+    """Typed bars of chosen offset ranges; by default every partition's whole range.
+
+    The replayed rows are written into a bar-time store, where a replay
+    replaces rows of the same record and leaves all others alone; the rows
+    are returned read back from that store.
+    """
     topic = _topic(spark, base_dir)
     if ranges is None:
         ranges = default_replay_ranges(topic)
-    return records.replay_offset_range(topic, ranges)
+    from tickvault.session import fresh_dir, join_path
+
+    store = join_path(fresh_dir(spark, "replay-target"), "store")
+    archive_plan.write_by_bar_time(spark, records.replay_offset_range(topic, ranges), store)
+    return archive_plan.read_bar_time_store(spark, store).drop("bar_date", "bar_hour")
 
 
 def default_replay_ranges(topic: DataFrame) -> dict[tuple[str, int], tuple[int, int]]:
@@ -307,8 +324,16 @@ def history_archive_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def backfill_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """About two years of hourly bars for every listed symbol not yet in the ledger."""
-    return _history(spark, base_dir)
+    """About two years of hourly bars for every listed symbol not yet in the ledger.
+
+    The run writes one CSV per saved symbol, then appends the saved symbols
+    to a ledger and writes an i/N progress report, all in the work folder.
+    """
+    from tickvault.session import fresh_dir
+
+    return backfill_plan.save_history(
+        spark, _pages(spark, base_dir), _ledger(spark, base_dir), _responses(spark, base_dir), fresh_dir(spark, "backfill")
+    )
 
 
 def backfill_until_complete(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -336,9 +361,21 @@ def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- producer ----------------------------------------------------------------------
 
 def publish_bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Recorded provider answers as the bar messages a publish run sends (one per bar)."""
+    """Recorded provider answers as the bar messages a publish run sends (one per bar).
+
+    The run publishes the messages (keyless) to a topic folder in the work
+    folder and writes its reports beside it: requested symbols the provider
+    did not return, and bar counts per request and per run.
+    """
+    from tickvault.session import fresh_dir, join_path
+
     prepare(spark)
     run = publish_plan.prepare_run(read_table(spark, base_dir, "provider_frames"), read_table(spark, base_dir, "fetch_requests"))
+    out = fresh_dir(spark, "publish")
+    publish_plan.publish_folder(run.messages, join_path(out, "topic"))
+    run.missing.write.parquet(join_path(out, "missing_symbols"))
+    run.per_request.write.parquet(join_path(out, "per_request"))
+    run.per_run.write.parquet(join_path(out, "per_run"))
     return run.messages
 
 

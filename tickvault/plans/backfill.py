@@ -112,3 +112,35 @@ def symbol_csv_export(spark: SparkSession, pages: DataFrame, ledger_lines: DataF
     base = join_path(fresh_dir(spark, "history-csv"), "csv")
     write_symbol_csvs(history.backfill_history(pages, ledger_lines, responses), base)
     return read_symbol_csvs(spark, base)
+
+
+def save_history(spark: SparkSession, pages: DataFrame, ledger_lines: DataFrame, responses: DataFrame,
+                 state_dir: str) -> DataFrame:
+    """Backfill every listed, unfinished symbol from its first ok response, with side effects.
+
+    Writes one CSV per saved symbol under ``{state_dir}/csv``, then appends the
+    saved symbols to the ledger under ``{state_dir}/ledger`` (after the CSVs
+    have committed), and writes an ``i/N`` report per listed symbol under
+    ``{state_dir}/report``.  Returns the saved bars.
+    """
+    seed_ledger(ledger_lines, state_dir)
+    outcome = history.outcomes(responses)
+    pending = universe.pending_symbols(pages, ledger_lines)
+    chosen = history.first_ok_per_symbol(outcome, pending).cache()
+    picked = responses.join(chosen.select("response_id"), "response_id", "left_semi")
+    bars = history.chart_to_bars(picked).select("symbol", "bar_ts", *CSV_VALUES)
+    write_symbol_csvs(bars, join_path(state_dir, "csv"))
+    appended = chosen.orderBy("requested_at", "response_id").select(F.col("symbol").alias("value"))
+    appended.coalesce(1).write.mode("overwrite").text(join_path(ledger_path(state_dir), "run=all"))
+    listed = universe.listed_symbols(pages)
+    finished = universe.ledger_symbols(ledger_lines).withColumn("in_ledger", F.lit(True))
+    saved = chosen.select("symbol", F.lit(True).alias("saved"))
+    n = F.count(F.lit(1)).over(Window.partitionBy())
+    report = listed.join(finished, "symbol", "left").join(saved, "symbol", "left").select(
+        F.concat((F.col("pos") + 1).cast("string"), F.lit("/"), n.cast("string")).alias("progress"),
+        "symbol",
+        F.when(F.col("in_ledger"), "skipped").when(F.col("saved"), "saved").otherwise("no_data").alias("outcome"),
+    )
+    report.coalesce(1).write.mode("overwrite").json(join_path(state_dir, "report"))
+    chosen.unpersist()
+    return bars
