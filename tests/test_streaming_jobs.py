@@ -181,3 +181,11 @@ def test_publish_then_archive_end_to_end(spark, base):
     per_run = run.per_run.collect()
     assert sum(r.published for r in per_run) == messages.count()
     assert run.missing.count() >= 0
+
+
+def test_raw_archive_flushes_cover_every_message(spark, base):
+    rows = pq.read_table(table_path(base, "quote_topic")).to_pylist()
+    flushes = jobs.raw_archive_flush_policy(spark, base).collect()
+    assert sum(f.records for f in flushes) == sum(1 for r in rows if r["value"] is not None)
+    assert all(f.arrays >= 1 and f.records <= 1000 * f.arrays for f in flushes)
+    assert len(flushes) >= 2
