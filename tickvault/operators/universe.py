@@ -105,7 +105,7 @@ def universe_chunks(pages: DataFrame, size: int = DEFAULT_CHUNK) -> DataFrame:
         F.floor(F.col("pos") / F.lit(size)).cast("bigint").alias("chunk_no"),
         (F.col("pos") % F.lit(size)).cast("bigint").alias("slot"),
     )
-    requests = chunk_request(chunks.withColumn("_all", F.lit(0)), ["_all"]).select("chunk_no", "tickers")
+    requests = chunk_request(chunks, []).select("chunk_no", "tickers")
     return chunks.join(requests, "chunk_no").select("symbol", "chunk_no", "slot", "tickers")
 
 
