@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests import reference_impl as ref
+from tests import rules as ref
 from tests.compare import assert_same_rows, rows_of
 from tickvault import jobs
 from tickvault.operators import records
