@@ -144,3 +144,29 @@ def save_history(spark: SparkSession, pages: DataFrame, ledger_lines: DataFrame,
     report.coalesce(1).write.mode("overwrite").json(join_path(state_dir, "report"))
     chosen.unpersist()
     return bars
+
+
+def live_run(spark: SparkSession, pages: DataFrame, state_dir: str, fetch, run_id: int,
+             pause_seconds: float = 5.0, parallelism: int | None = None) -> DataFrame:
+    """One live backfill run: fetch the pending symbols, save the answers, then save history.
+
+    The answers are written once to ``responses/run_id=<id>`` and everything
+    else (CSV files, ledger append, report) is derived from that saved copy,
+    so a task retry that fetches again cannot change what was saved.  The
+    ledger must exist (see :func:`seed_ledger`); symbols already in it are
+    not requested.  Returns this run's report: symbol and outcome.
+    """
+    from tickvault.sources import live
+
+    pending = universe.pending_symbols(pages, read_ledger(spark, state_dir))
+    fetched = live.fetch_charts(pending, fetch, pause_seconds, parallelism)
+    saved_path = join_path(state_dir, "responses", f"run_id={run_id}")
+    fetched.withColumn(
+        "response_id", F.lit(run_id).cast("bigint") * F.lit(1 << 40) + F.monotonically_increasing_id()
+    ).write.mode("overwrite").parquet(saved_path)
+    responses = spark.read.parquet(saved_path).withColumn("run_id", F.lit(run_id).cast("bigint"))
+    outcome = history.outcomes(responses)
+    chosen = run_once(spark, pages, outcome, responses, state_dir, join_path(state_dir, "csv"), run_id)
+    return outcome.select("symbol", "status").join(chosen.select("symbol", "saved_in"), "symbol", "left").select(
+        "symbol", F.when(F.col("saved_in").isNotNull(), "saved").otherwise("no_data").alias("outcome")
+    )
