@@ -131,7 +131,8 @@ def approx_hot_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def symbol_lookup(spark: SparkSession, base_dir: str, symbol: str = "kxq") -> DataFrame:
     """Archived bars of one symbol, the request upper-cased (default: the hot symbol)."""
-    return bars.symbol_lookup(records.type_wire_text(records.decode_messages(_topic(spark, base_dir))), symbol)
+    topic = records.may_carry_symbol(_topic(spark, base_dir), symbol.upper())
+    return bars.symbol_lookup(records.type_wire_text(records.decode_messages(topic)), symbol)
 
 
 # --- record-level views ------------------------------------------------------

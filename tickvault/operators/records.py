@@ -125,3 +125,17 @@ def replay_offset_range(topic: DataFrame, ranges: dict[tuple[str, int], tuple[in
         c = (F.col("topic") == tp) & (F.col("partition") == part) & (F.col("offset") >= start) & (F.col("offset") < end)
         cond = c if cond is None else (cond | c)
     return typed_bars(topic.where(cond))
+
+
+def may_carry_symbol(topic: DataFrame, symbol: str) -> DataFrame:
+    """Cheap, exact pre-filter: drop records whose bytes cannot hold ``"symbol": "<symbol>"``.
+
+    A JSON string equal to ``symbol`` appears literally in the message unless
+    the message uses ``\\u`` escapes, so records with neither are skipped
+    before any parsing.  Symbols with characters JSON may escape otherwise
+    (quote, backslash, slash, control characters) disable the filter.
+    """
+    if any(c in symbol for c in '"\\/') or any(ord(c) < 0x20 for c in symbol):
+        return topic
+    text = F.col("value").cast("string")
+    return topic.where(text.contains(f'"{symbol}"') | text.contains("\\u"))
