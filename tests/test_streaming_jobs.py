@@ -189,3 +189,21 @@ def test_raw_archive_flushes_cover_every_message(spark, base):
     assert sum(f.records for f in flushes) == sum(1 for r in rows if r["value"] is not None)
     assert all(f.arrays >= 1 and f.records <= 1000 * f.arrays for f in flushes)
     assert len(flushes) >= 2
+
+
+def test_router_replay_replaces_its_own_rows(spark, base):
+    out = fresh_dir(spark, "t-router")
+    topic_dir = join_path(out, "topic")
+    topic_source.publish_records(read_table(spark, base, "quote_topic"), topic_dir, 3)
+    bars_path, dead_path = join_path(out, "bars"), join_path(out, "dead")
+    stream = topic_source.file_stream(spark, topic_dir, max_files_per_trigger=1)
+    archive_plan.run(stream_bars.start_bar_router(stream, bars_path, dead_path, join_path(out, "ckpt"), {"availableNow": True}))
+    topic = read_table(spark, base, "quote_topic")
+    assert_same_rows(rows_of(stream_bars.read_routed(spark, bars_path, stream_bars.TYPED_SCHEMA)), rows_of(records.typed_bars(topic)))
+    assert_same_rows(rows_of(stream_bars.read_routed(spark, dead_path, stream_bars.DEAD_SCHEMA)),
+                     rows_of(records.quarantine(topic, with_raw=True)))
+    n_bars = spark.read.parquet(bars_path).count()
+    # a restart on the same checkpoint adds nothing
+    stream = topic_source.file_stream(spark, topic_dir, max_files_per_trigger=1)
+    archive_plan.run(stream_bars.start_bar_router(stream, bars_path, dead_path, join_path(out, "ckpt"), {"availableNow": True}))
+    assert spark.read.parquet(bars_path).count() == n_bars
