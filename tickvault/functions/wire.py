@@ -91,6 +91,11 @@ def parse_object_map(text: Column) -> Column:
     return _wrapped(text, "map<string,variant>", "{}")
 
 
+def parse_object_text_map(text: Column) -> Column:
+    """Top-level fields as ``map<string, string>`` (repeated names kept), else null."""
+    return _wrapped(text, "map<string,string>", "{}")
+
+
 def is_json_value(text: Column) -> Column:
     """True when the text is exactly one JSON value (bare NaN and Infinity count as numbers).
 
@@ -134,7 +139,7 @@ def variant_string(v: Column) -> Column:
 
 # Field text that may come from a non-string JSON value (number, literal, object,
 # array, or the quoted marker of a bare NaN/Infinity).
-_NOT_SURELY_STRING = r'^(-?[0-9].*|true|false|null|[\[{"].*|NaN|-?Infinity)$'
+NOT_SURELY_STRING = r'^(-?[0-9].*|true|false|null|[\[{"].*|NaN|-?Infinity)$'
 
 
 def string_field(parsed: Column, text: Column, name: str) -> Column:
@@ -145,7 +150,7 @@ def string_field(parsed: Column, text: Column, name: str) -> Column:
     message, so ordinary rows pay for one parse.
     """
     raw = parsed[name]
-    ambiguous = raw.rlike(_NOT_SURELY_STRING)
+    ambiguous = raw.rlike(NOT_SURELY_STRING)
     checked = variant_string(parse_object_map(text)[name])
     return F.when(raw.isNull(), F.lit(None).cast("string")).when(~ambiguous, raw).otherwise(checked)
 

@@ -92,23 +92,57 @@ def symbol_variants(topic: DataFrame) -> DataFrame:
     )
 
 
+def _last_per_name(m, value_name: str):
+    """Each distinct key of a map once, with the value of its last occurrence (JSON's rule)."""
+    entries = F.map_entries(m)
+    return F.transform(
+        F.array_distinct(F.map_keys(m)),
+        lambda k: F.struct(
+            k.alias("field"), F.element_at(F.filter(entries, lambda e: e["key"] == k), -1)["value"].alias(value_name)
+        ),
+    )
+
+
 def field_census(topic: DataFrame) -> DataFrame:
     """Per top-level field name of JSON-object messages: how often it occurs and with which kinds.
 
     A bare NaN parses as a double NaN inside the variant, a JSON string as a
-    string, so the kinds are told apart exactly.
+    string, so the kinds are told apart exactly.  A name that repeats in one
+    object counts once, with its last value.  Objects the variant parse
+    rejects are read from a text parse instead, where a value counts as a
+    string when its text cannot be a number, literal, object or array.
     """
     texts = topic.select(wire.message_text(F.col("value")).alias("text"))
-    objects = wire.with_parsed(texts, "obj", F.col("text"), "map<string,variant>")
-    fields = objects.select(F.explode("obj").alias("field", "v"))
-    kind = F.schema_of_variant(F.col("v"))
+    typed = wire.with_parsed(texts, "obj", F.col("text"), "map<string,variant>")
+    fallback = F.when(F.col("obj").isNull(), wire.parse_object_text_map(F.col("text")))
+    both = wire.with_computed(typed, "txt", fallback)
+
+    def variant_kinds(e):
+        kind = F.schema_of_variant(e["v"])
+        return F.struct(
+            e["field"].alias("field"),
+            F.is_variant_null(e["v"]).alias("is_null"),
+            ((kind == "DOUBLE") & F.isnan(F.try_variant_get(e["v"], "$", "double"))).alias("is_nan"),
+            (kind == "STRING").alias("is_string"),
+        )
+
+    def text_kinds(e):
+        return F.struct(
+            e["field"].alias("field"),
+            e["t"].isNull().alias("is_null"),
+            F.coalesce(e["t"] == '"NaN"', F.lit(False)).alias("is_nan"),
+            (e["t"].isNotNull() & ~e["t"].rlike(wire.NOT_SURELY_STRING)).alias("is_string"),
+        )
+
+    kinds = F.when(F.col("obj").isNotNull(), F.transform(_last_per_name(F.col("obj"), "v"), variant_kinds)).otherwise(
+        F.transform(_last_per_name(F.col("txt"), "t"), text_kinds)
+    )
+    fields = both.select(F.inline(kinds))
     return fields.groupBy("field").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.is_variant_null("v"), 1)).alias("null_values"),
-        F.count(
-            F.when((kind == "DOUBLE") & F.isnan(F.try_variant_get("v", "$", "double")), 1)
-        ).alias("nan_values"),
-        F.count(F.when(kind == "STRING", 1)).alias("string_values"),
+        F.count(F.when(F.col("is_null"), 1)).alias("null_values"),
+        F.count(F.when(F.col("is_nan"), 1)).alias("nan_values"),
+        F.count(F.when(F.col("is_string"), 1)).alias("string_values"),
     )
 
 
