@@ -151,7 +151,9 @@ def string_field(parsed: Column, text: Column, name: str) -> Column:
     """
     raw = parsed[name]
     ambiguous = raw.rlike(NOT_SURELY_STRING)
-    checked = variant_string(parse_object_map(text)[name])
+    entries = F.map_entries(parse_object_map(text))
+    last = F.element_at(F.filter(entries, lambda e: e["key"] == F.lit(name)), -1)["value"]
+    checked = variant_string(last)
     return F.when(raw.isNull(), F.lit(None).cast("string")).when(~ambiguous, raw).otherwise(checked)
 
 
