@@ -146,36 +146,46 @@ def field_census(topic: DataFrame) -> DataFrame:
     )
 
 
-def describe_json(text, is_json) -> list:
-    """top_type, field_names and n_elements of message text whose validity is known."""
-    top = F.when(is_json, wire.json_top_type(text))
-    names = F.when(
-        top == "object",
-        F.array_sort(F.array_distinct(F.map_keys(F.from_json(text, "map<string,string>", wire.JSON_OPTIONS)))),
+def _shaped(topic: DataFrame, text_name: str) -> DataFrame:
+    """Non-null messages with ``obj`` (top-level fields when the text is one JSON object)
+    and ``is_json``.
+
+    Most messages are objects: a single wrapped map parse both proves them
+    valid and yields their field names, so only the other rows pay for the
+    any-value validity check.
+    """
+    rows = topic.where(F.col("value").isNotNull()).select(
+        "topic", "partition", "offset", wire.message_text(F.col("value")).alias(text_name)
+    )
+    parsed = wire.with_parsed(rows, "obj", F.col(text_name), "map<string,string>")
+    return wire.with_computed(
+        parsed, "is_json", F.when(F.col("obj").isNotNull(), F.lit(True)).otherwise(wire.is_json_value(F.col(text_name)))
+    )
+
+
+def _top_type(text_name: str):
+    return (
+        F.when(F.col("obj").isNotNull(), F.lit("object"))
+        .when(F.col("is_json"), wire.json_top_type(F.col(text_name)))
     )
-    n_elements = F.when(top == "array", F.size(F.from_json(text, "array<string>", wire.JSON_OPTIONS)).cast("bigint"))
-    return [top.alias("top_type"), names.alias("field_names"), n_elements.alias("n_elements")]
 
 
 def decode_any_json(topic: DataFrame) -> DataFrame:
     """Shape of every non-null message without a schema."""
-    rows = topic.where(F.col("value").isNotNull()).select(
-        "topic", "partition", "offset", wire.message_text(F.col("value")).alias("text")
+    shaped = _shaped(topic, "text")
+    top = _top_type("text")
+    return shaped.select(
+        "topic", "partition", "offset", "is_json", top.alias("top_type"),
+        F.when(F.col("obj").isNotNull(), F.array_sort(F.array_distinct(F.map_keys("obj")))).alias("field_names"),
+        F.when(top == "array", F.size(F.from_json(F.col("text"), "array<string>", wire.JSON_OPTIONS)).cast("bigint"))
+        .alias("n_elements"),
     )
-    checked = wire.with_computed(rows, "is_json", wire.is_json_value(F.col("text")))
-    return checked.select("topic", "partition", "offset", "is_json", *describe_json(F.col("text"), F.col("is_json")))
 
 
 def raw_messages(topic: DataFrame) -> DataFrame:
     """Every non-null message as text with its JSON validity and top-level type."""
-    rows = topic.where(F.col("value").isNotNull()).select(
-        "topic", "partition", "offset", wire.message_text(F.col("value")).alias("raw")
-    )
-    checked = wire.with_computed(rows, "is_json", wire.is_json_value(F.col("raw")))
-    return checked.select(
-        "topic", "partition", "offset", "raw", "is_json",
-        F.when(F.col("is_json"), wire.json_top_type(F.col("raw"))).alias("top_type"),
-    )
+    shaped = _shaped(topic, "raw")
+    return shaped.select("topic", "partition", "offset", "raw", "is_json", _top_type("raw").alias("top_type"))
 
 
 OFFSET_BLOCK = 1 << 20
