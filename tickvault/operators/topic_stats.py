@@ -93,14 +93,21 @@ def symbol_variants(topic: DataFrame) -> DataFrame:
 
 
 def _last_per_name(m, value_name: str):
-    """Each distinct key of a map once, with the value of its last occurrence (JSON's rule)."""
+    """Each distinct key of a map once, with the value of its last occurrence (JSON's rule).
+
+    Objects without repeated names (nearly all) keep their entries as they
+    are; only the others pay for the per-name lookup.
+    """
     entries = F.map_entries(m)
-    return F.transform(
-        F.array_distinct(F.map_keys(m)),
+    keys = F.map_keys(m)
+    as_is = F.transform(entries, lambda e: F.struct(e["key"].alias("field"), e["value"].alias(value_name)))
+    deduped = F.transform(
+        F.array_distinct(keys),
         lambda k: F.struct(
             k.alias("field"), F.element_at(F.filter(entries, lambda e: e["key"] == k), -1)["value"].alias(value_name)
         ),
     )
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), as_is).otherwise(deduped)
 
 
 def field_census(topic: DataFrame) -> DataFrame:
