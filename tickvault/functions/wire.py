@@ -66,8 +66,25 @@ def _wrapped_array(text: Column, schema: str, sentinel: str) -> Column:
     return F.from_json(F.concat(F.lit("["), text, F.lit("," + sentinel + "]")), f"array<{schema}>", JSON_OPTIONS)
 
 
+# Jackson accepts these spellings of infinite numbers; standard JSON does not
+# (only NaN, Infinity and -Infinity are allowed as non-finite numbers).
+_STRING_LITERAL = r'"(?:[^"\\]|\\.)*"'
+_NONSTANDARD_NUMBER = r"[+-]INF|\+Infinity"
+
+
+def _nonstandard_number(text: Column) -> Column:
+    """True when the text uses +INF, -INF or +Infinity outside string literals.
+
+    A substring test gates the check, so ordinary messages never run the
+    regular expressions.
+    """
+    suspicious = text.contains("INF") | text.contains("+Infinity")
+    outside_strings = F.regexp_replace(text, _STRING_LITERAL, '""')
+    return F.when(suspicious, outside_strings.rlike(_NONSTANDARD_NUMBER)).otherwise(F.lit(False))
+
+
 def _single(arr: Column, text: Column) -> Column:
-    return (F.size(arr) == 2) & F.is_valid_utf8(text)
+    return (F.size(arr) == 2) & F.is_valid_utf8(text) & ~_nonstandard_number(text)
 
 
 def _wrapped(text: Column, schema: str, sentinel: str) -> Column:
