@@ -30,6 +30,14 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sized(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """A saved table of narrow rows, marked for broadcast if it has at most ``most_rows``.
+
+    A larger one is joined by a shuffle, with the same result.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def n_words(text: Column) -> Column:
     """Number of words in a text; a null text has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
