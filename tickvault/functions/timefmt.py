@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 date-time with seconds (optional fraction) and an offset or Z.
+# ISO-8601 date-time with an offset or Z; the second form leaves out the seconds or the offset's colon.
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+ISO_SHORT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
 def parse_iso_instant(text: Column) -> Column:
     """ISO-8601 text with an offset or Z to an instant; anything else gives null."""
-    return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
+    seconds = F.regexp_replace(text, r"(T\d{2}:\d{2})(?=[Z+-])", "$1:00")
+    full = F.regexp_replace(F.regexp_replace(seconds, r"([+-]\d{2})(\d{2})$", "$1:$2"), r"(:\d{2}(?:\.\d+)?[+-]\d{2})$", "$1:00")
+    return (F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
+            .when(text.rlike(ISO_SHORT), full.try_cast("timestamp")))
 
 
 def iso_utc(ts: Column) -> Column:

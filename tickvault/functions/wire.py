@@ -6,10 +6,11 @@ also carry truncated text, arrays, heartbeats, bare ``NaN`` and numbers as
 strings, so decoding is explicit about each case.
 
 Parsing happens once per message inside the JVM with ``from_json``.  The text
-is wrapped as ``[<text>,<sentinel>]`` and parsed as a two-element array: the
-array only parses when the message is exactly one JSON value, so trailing
-garbage, empty text and truncated objects are rejected, while a message that
-is a JSON ``null`` yields a null first element.
+is wrapped as ``[<text>,<end>]`` and parsed as a two-element array whose second
+element must be the end marker.  The marker holds a hash of the message, so a
+message that closes the array early cannot supply it: trailing garbage, empty
+text and truncated objects are rejected, while a message that is a JSON
+``null`` yields a null first element.
 """
 
 from __future__ import annotations
@@ -41,15 +42,15 @@ def with_computed(df: DataFrame, name: str, expr: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
-def with_parsed(df: DataFrame, name: str, text: Column, schema: str, sentinel: str = "{}") -> DataFrame:
+def with_parsed(df: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add column ``name``: ``text`` parsed as one JSON value of ``schema``, or null.
 
     The wrapped array is materialised once (see :func:`with_computed`), then
     its size check and first element are read from that column.
     """
     tmp = f"_{name}_wrapped"
-    staged = with_computed(df, tmp, _wrapped_array(text, schema, sentinel))
-    return staged.withColumn(name, F.when(_single(F.col(tmp), text), F.get(F.col(tmp), 0))).drop(tmp)
+    staged = with_computed(df, tmp, _wrapped_array(text, schema))
+    return staged.withColumn(name, F.when(_single(F.col(tmp), text, schema), F.get(F.col(tmp), 0))).drop(tmp)
 
 
 def with_wire_text(df: DataFrame, name: str, text: Column) -> DataFrame:
@@ -62,13 +63,26 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def _wrapped_array(text: Column, schema: str, sentinel: str) -> Column:
-    return F.from_json(F.concat(F.lit("["), text, F.lit("," + sentinel + "]")), f"array<{schema}>", JSON_OPTIONS)
+# Field that carries the end marker where the schema is an object.
+_END = "_end"
+
+
+def _end_value(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _wrapped_array(text: Column, schema: str) -> Column:
+    quoted = F.concat(F.lit('"'), _end_value(text), F.lit('"'))
+    if schema.startswith("struct<"):
+        schema = f"struct<`{_END}`: string, " + schema.removeprefix("struct<")
+    if schema.startswith(("struct<", "map<")):
+        quoted = F.concat(F.lit('{"%s":' % _END), quoted, F.lit("}"))
+    return F.from_json(F.concat(F.lit("["), text, F.lit(","), quoted, F.lit("]")), f"array<{schema}>", JSON_OPTIONS)
 
 
 # Jackson accepts these spellings of infinite numbers; standard JSON does not
 # (only NaN, Infinity and -Infinity are allowed as non-finite numbers).
-_STRING_LITERAL = r'"(?:[^"\\]|\\.)*"'
+_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NONSTANDARD_NUMBER = r"[+-]INF|\+Infinity"
 
 
@@ -83,34 +97,29 @@ def _nonstandard_number(text: Column) -> Column:
     return F.when(suspicious, outside_strings.rlike(_NONSTANDARD_NUMBER)).otherwise(F.lit(False))
 
 
-def _single(arr: Column, text: Column) -> Column:
-    return (F.size(arr) == 2) & F.is_valid_utf8(text) & ~_nonstandard_number(text)
-
+def _single(arr: Column, text: Column, schema: str) -> Column:
+    end = F.get(arr, 1)
+    if schema.startswith(("struct<", "map<")):
+        end = end[_END].try_cast("string") if schema != "map<string,variant>" else F.try_variant_get(end[_END], "$", "string")
+    elif schema == "variant":
+        end = F.try_variant_get(end, "$", "string")
+    ended = F.coalesce(end == _end_value(text), F.lit(False))
+    return (F.size(arr) == 2) & ended & F.is_valid_utf8(text) & ~_nonstandard_number(text)
 
-def _wrapped(text: Column, schema: str, sentinel: str) -> Column:
-    arr = _wrapped_array(text, schema, sentinel)
-    return F.when(_single(arr, text), F.get(arr, 0))
-
-
-def parse_object_text(text: Column) -> Column:
-    """The eight wire fields as text when the message is one JSON object, else null.
-
-    Strings give their content, numbers their digits (possibly respelled, e.g.
-    ``1.2345678E7``), objects and arrays compact JSON; a bare NaN gives the
-    marker text ``"NaN"`` (with quotes), which callers treat as missing.
-    """
-    return _wrapped(text, _TEXT_STRUCT, "{}")
 
+def _wrapped(text: Column, schema: str) -> Column:
+    arr = _wrapped_array(text, schema)
+    return F.when(_single(arr, text, schema), F.get(arr, 0))
 
 
 def parse_object_map(text: Column) -> Column:
     """Top-level fields of a JSON-object message as ``map<string, variant>``, else null."""
-    return _wrapped(text, "map<string,variant>", "{}")
+    return _wrapped(text, "map<string,variant>")
 
 
 def parse_object_text_map(text: Column) -> Column:
     """Top-level fields as ``map<string, string>`` (repeated names kept), else null."""
-    return _wrapped(text, "map<string,string>", "{}")
+    return _wrapped(text, "map<string,string>")
 
 
 def is_json_value(text: Column) -> Column:
@@ -121,8 +130,8 @@ def is_json_value(text: Column) -> Column:
     """
     return (
         F.when(text.isNull(), F.lit(None).cast("boolean"))
-        .when(_single(_wrapped_array(text, "variant", "0"), text), F.lit(True))
-        .otherwise(F.coalesce(_single(_wrapped_array(text, "string", "0"), text), F.lit(False)))
+        .when(_single(_wrapped_array(text, "variant"), text, "variant"), F.lit(True))
+        .otherwise(F.coalesce(_single(_wrapped_array(text, "string"), text, "string"), F.lit(False)))
     )
 
 
@@ -168,9 +177,7 @@ def string_field(parsed: Column, text: Column, name: str) -> Column:
     """
     raw = parsed[name]
     ambiguous = raw.rlike(NOT_SURELY_STRING)
-    entries = F.map_entries(parse_object_map(text))
-    last = F.element_at(F.filter(entries, lambda e: e["key"] == F.lit(name)), -1)["value"]
-    checked = variant_string(last)
+    checked = variant_string(_wrapped(text, f"struct<`{name}`: variant>")[name])
     return F.when(raw.isNull(), F.lit(None).cast("string")).when(~ambiguous, raw).otherwise(checked)
 
 

@@ -7,6 +7,7 @@ read whole tables; Catalyst prunes the columns each job needs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickvault.operators import bars, history, provider, records, topic_stats, universe
 from tickvault.plans import archive as archive_plan
@@ -65,14 +66,15 @@ def replay_offset_range(spark: SparkSession, base_dir: str,
     from tickvault.session import fresh_dir, join_path
 
     store = join_path(fresh_dir(spark, "replay-target"), "store")
-    archive_plan.write_by_bar_time(spark, records.replay_offset_range(topic, ranges), store)
+    replayed = F.lit(False)
+    for (name, partition), (low, high) in ranges.items():
+        replayed |= (F.col("topic") == name) & (F.col("partition") == partition) & F.col("offset").between(low, high - 1)
+    archive_plan.write_by_bar_time(spark, records.replay_offset_range(topic, ranges), store, replayed)
     return archive_plan.read_bar_time_store(spark, store).drop("bar_date", "bar_hour")
 
 
 def default_replay_ranges(topic: DataFrame) -> dict[tuple[str, int], tuple[int, int]]:
     """Each partition's whole offset range; only one summary row per partition is collected."""
-    from pyspark.sql import functions as F
-
     rows = topic.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
     return {(r["topic"], r["partition"]): (r["lo"], r["hi"] + 1) for r in rows}
 
@@ -313,9 +315,7 @@ def backfill_progress(spark: SparkSession, base_dir: str, run_id: int | None = N
     """One run's progress report; by default the first recorded run."""
     responses = _responses(spark, base_dir)
     if run_id is None:
-        from pyspark.sql import functions as F
-
-        run_id = responses.agg(F.min("run_id")).first()[0]
+            run_id = responses.agg(F.min("run_id")).first()[0]
     return history.backfill_progress(_pages(spark, base_dir), _ledger(spark, base_dir), responses, run_id)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickvault.functions import wire
 from tickvault.operators import universe
 
 # Quote arrays read from indicators.quote[0], lower-case as the endpoint sends them.
@@ -27,7 +28,7 @@ CHART_SCHEMA = (
 
 def parse_chart(responses: DataFrame) -> DataFrame:
     """Add ``ts`` and one array per quote field from ``chart.result[0]`` (null when absent)."""
-    doc = F.from_json(F.col("body"), CHART_SCHEMA, {"allowSingleQuotes": "false"})
+    responses, doc = wire.with_parsed(responses, "_doc", F.col("body"), CHART_SCHEMA), F.col("_doc")
     first = F.get(doc["chart"]["result"], 0)
     quote = F.get(first["indicators"]["quote"], 0)
     return responses.select(

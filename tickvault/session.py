@@ -56,6 +56,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get(CHECKPOINT_CONF, None) or conf.get(CHECKPOINT_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"a cluster needs a shared work folder: set {CHECKPOINT_CONF} or {WORK_DIR_CONF}")
         root = tempfile.mkdtemp(prefix="tickvault-")
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
         spark.conf.set(CHECKPOINT_CONF, root)
@@ -73,6 +75,11 @@ def join_path(base: str, *parts: str) -> str:
     return "/".join([base, *[p.strip("/") for p in parts]])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
 _SHIPPED_CONF = "spark.tickvault.shippedPyFile"
 
 

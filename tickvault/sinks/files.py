@@ -65,11 +65,17 @@ def with_row_index(df: DataFrame, order_by: list[str], name: str = "index") -> D
 
     Rows are range-partitioned on the ordering, numbered inside each
     partition, and shifted by the sizes of the partitions before them (a
-    running sum over one row per partition).
+    running sum over one row per partition).  The partitioned rows are saved
+    first: range boundaries are sampled anew each time a plan runs, and rows
+    and sizes must come from the same ones.
     """
     from pyspark.sql import Window
 
-    spread = df.repartitionByRange(*order_by).withColumn("_part", F.spark_partition_id())
+    from tickvault.session import fresh_dir
+
+    path = fresh_dir(df.sparkSession, "row-index")
+    df.repartitionByRange(*order_by).withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    spread = df.sparkSession.read.parquet(path)
     numbered = spread.withColumn("_i", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by)) - 1)
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     starts = sizes.select(

@@ -60,19 +60,20 @@ def start_raw_archive(stream: DataFrame, path: str, checkpoint: str, trigger: di
     return writer.start()
 
 
-def stop_when_idle(query: StreamingQuery, idle_seconds: float = IDLE_SECONDS, poll: float = 1.0,
-                   timeout: float | None = None) -> None:
-    """Stop ``query`` once no input arrived for ``idle_seconds`` (or when it ends by itself)."""
-    quiet_since = time.monotonic()
-    started = time.monotonic()
+def stop_when_idle(query: StreamingQuery, idle_seconds: float = IDLE_SECONDS, poll: float = 0.2) -> None:
+    """Stop ``query`` once no input arrived for ``idle_seconds`` (or when it ends by itself).
+
+    A batch that runs is not idle time, however long it takes.  All input that
+    is there when the quiet period ends is archived before the stop.
+    """
+    quiet_since, batch = time.monotonic(), None
     while query.isActive:
-        progress = query.lastProgress
-        if progress and progress.get("numInputRows", 0) > 0:
-            quiet_since = time.monotonic()
+        status, progress = query.status, query.lastProgress
+        last = progress["batchId"] if progress and progress["numInputRows"] else batch
+        if status["isTriggerActive"] or status["isDataAvailable"] or last != batch:
+            quiet_since, batch = time.monotonic(), last
         if time.monotonic() - quiet_since >= idle_seconds:
-            query.stop()
-            break
-        if timeout is not None and time.monotonic() - started > timeout:
+            query.processAllAvailable()
             query.stop()
             break
         time.sleep(poll)
