@@ -8,7 +8,7 @@ lands in a single task with all of its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.functions import timefmt
@@ -165,15 +165,11 @@ def approx_hot_symbols(typed: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counting per symbol is a partial aggregate whose output has one row per
     symbol, so it is cheaper than a frequency sketch and exact; the total is
-    taken over that small per-symbol table.
+    a one-row aggregate of that small table.
     """
     counts = typed.groupBy("symbol").agg(F.count(F.lit(1)).alias("est_records"))
-    total = F.sum("est_records").over(Window.partitionBy())
-    return (
-        counts.withColumn("n", total)
-        .where(F.col("est_records") >= F.col("n") * F.lit(share))
-        .select("symbol", "est_records")
-    )
+    total = counts.agg(F.sum("est_records")).scalar()
+    return counts.where(F.col("est_records") >= total * F.lit(share))
 
 
 def symbol_lookup(archive_rows: DataFrame, symbol: str) -> DataFrame:

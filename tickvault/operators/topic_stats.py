@@ -44,26 +44,27 @@ def retry_copies(topic: DataFrame) -> DataFrame:
     bytes, so the shuffle carries 40 bytes per record instead of the message.
     The group's original (smallest send time, partition, offset) comes from a
     partial aggregate; only digests seen more than once are joined back, and
-    adaptive execution splits a hot digest across tasks.
+    adaptive execution splits a hot digest across tasks.  Equal bytes are
+    equally valid, so only the originals of repeated values are parsed.
     """
-    staged = topic.where(F.col("value").isNotNull()).select(
-        "topic", "partition", "offset", "timestamp",
-        F.sha2(F.col("value"), 256).alias("digest"),
-        F.length(F.col("value")).alias("nbytes"),
-        wire.message_text(F.col("value")).alias("text"),
-    )
-    objects = (
-        wire.with_parsed(staged, "obj", F.col("text"), "map<string,string>")
-        .where(F.col("obj").isNotNull())
-        .drop("text", "obj")
-    )
+    filled = topic.where(F.col("value").isNotNull())
+    content = [F.sha2(F.col("value"), 256).alias("digest"), F.length(F.col("value")).alias("nbytes")]
+    staged = filled.select("topic", "partition", "offset", "timestamp", *content)
     groups = (
-        objects.groupBy("digest", "nbytes")
+        staged.groupBy("digest", "nbytes")
         .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("timestamp", "partition", "offset")).alias("orig"))
         .where(F.col("n") > 1)
         .select("digest", "nbytes", "orig")
     )
-    joined = objects.join(groups, ["digest", "nbytes"])
+    originals = filled.join(
+        groups.select("orig.timestamp", "orig.partition", "orig.offset"), ["timestamp", "partition", "offset"], "left_semi"
+    ).select(*content, wire.message_text(F.col("value")).alias("text"))
+    objects = (
+        wire.with_parsed(originals, "obj", F.col("text"), "map<string,string>")
+        .where(F.col("obj").isNotNull())
+        .select("digest", "nbytes")
+    )
+    joined = staged.join(groups.join(objects, ["digest", "nbytes"], "left_semi"), ["digest", "nbytes"])
     is_orig = (
         (F.col("timestamp") == F.col("orig.timestamp"))
         & (F.col("partition") == F.col("orig.partition"))
