@@ -77,6 +77,18 @@ def test_batch_keyed_and_resume(spark, base):
     assert row.archived_rows == row.json_rows == row.topic_records == n
 
 
+def test_every_start_continues_where_the_last_was_stopped(spark, base):
+    topic = read_table(spark, base, "quote_topic")
+    out = fresh_dir(spark, "t-starts")
+    files_per_batch = archive_plan.spread_topic(topic, join_path(out, "topic"))
+    target = archive.ArchiveTarget(join_path(out, "archive"), "starts")
+    starts = archive_plan.archive_in_starts(spark, join_path(out, "topic"), target, join_path(out, "ckpt"), files_per_batch)
+    batches = sorted((r.batch_id, r.rows) for r in archive.read_batch_log(spark, target).collect())
+    assert starts >= 3
+    assert [b for b, _ in batches] == list(range(len(batches))) and len(batches) >= starts - 1
+    assert sum(rows for _, rows in batches) == topic.count() == archive.read_archive(spark, target.parquet_path).count()
+
+
 def test_stream_typed_and_dead_letters(spark, base):
     topic = read_table(spark, base, "quote_topic")
     assert_same_rows(rows_of(jobs.stream_typed_bars(spark, base)), rows_of(records.typed_bars(topic)))

@@ -8,11 +8,12 @@ a length check, because ``arrays_zip`` would silently pad unequal arrays.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.functions import wire
 from tickvault.operators import universe
+from tickvault.sinks import files
 
 # Quote arrays read from indicators.quote[0], lower-case as the endpoint sends them.
 QUOTE_FIELDS = ["open", "high", "low", "close", "volume"]
@@ -131,9 +132,9 @@ def history_coverage(history: DataFrame) -> DataFrame:
 
 def ledger_append(pages: DataFrame, ledger_lines: DataFrame, responses: DataFrame) -> DataFrame:
     """New ledger lines in save order (first ok response order), numbered from 1."""
-    saved = saved_responses(pages, ledger_lines, responses)
-    seq = F.row_number().over(Window.orderBy("requested_at", "response_id"))
-    return saved.select(seq.cast("bigint").alias("seq"), F.col("symbol").alias("line"))
+    saved = saved_responses(pages, ledger_lines, responses).select("requested_at", "response_id", "symbol")
+    numbered = files.with_row_index(saved, ["requested_at", "response_id"])
+    return numbered.select((F.col("index") + 1).alias("seq"), F.col("symbol").alias("line"))
 
 
 def backfill_progress(pages: DataFrame, ledger_lines: DataFrame, responses: DataFrame, run_id: int) -> DataFrame:
@@ -143,7 +144,7 @@ def backfill_progress(pages: DataFrame, ledger_lines: DataFrame, responses: Data
     out = outcomes(responses).where(F.col("status") == "ok")
     earlier = out.where(F.col("run_id") < run_id).select("symbol").distinct().withColumn("earlier_ok", F.lit(True))
     this_run = out.where(F.col("run_id") == run_id).select("symbol").distinct().withColumn("run_ok", F.lit(True))
-    n = F.count(F.lit(1)).over(Window.partitionBy())
+    n = listed.agg(F.count(F.lit(1))).scalar()
     joined = listed.join(finished, "symbol", "left").join(earlier, "symbol", "left").join(this_run, "symbol", "left")
     outcome = (
         F.when(F.coalesce(F.col("in_ledger"), F.lit(False)) | F.coalesce(F.col("earlier_ok"), F.lit(False)), "skipped")
@@ -155,20 +156,6 @@ def backfill_progress(pages: DataFrame, ledger_lines: DataFrame, responses: Data
     )
 
 
-def final_states(pages: DataFrame, ledger_lines: DataFrame, responses: DataFrame) -> DataFrame:
-    """State of every listed symbol after all runs: ledger, saved (with run_id) or pending."""
-    listed = universe.listed_symbols(pages).select("symbol")
-    finished = universe.ledger_symbols(ledger_lines).withColumn("in_ledger", F.lit(True))
-    unfinished = listed.join(finished, "symbol", "left_anti")
-    out = outcomes(responses).where(F.col("status") == "ok").join(unfinished, "symbol", "left_semi")
-    saving = out.groupBy("symbol").agg(F.min(F.struct("run_id", "requested_at", "response_id")).alias("s")).select(
-        "symbol", F.col("s.run_id").alias("run_id")
-    )
-    joined = listed.join(finished, "symbol", "left").join(saving, "symbol", "left")
-    state = F.when(F.col("in_ledger"), "ledger").when(F.col("run_id").isNotNull(), "saved").otherwise("pending")
-    return joined.select("symbol", state.alias("state"), F.when(~F.coalesce(F.col("in_ledger"), F.lit(False)), F.col("run_id")).cast("bigint").alias("run_id"))
-
-
 def _near(a: Column, b: Column, rel: float = 1e-6) -> Column:
     a = a.cast("double")
     b = b.cast("double")

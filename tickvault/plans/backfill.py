@@ -12,7 +12,7 @@ Spark job, so runs never re-fetch (a task retry cannot cause a second request).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.operators import history, universe
@@ -65,7 +65,7 @@ def read_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
 def seed_ledger(ledger_lines: DataFrame, state_dir: str) -> None:
     """Start a ledger from existing lines, in line order."""
     ordered = ledger_lines.orderBy("line_no").select(F.col("line").alias("value"))
-    ordered.coalesce(1).write.mode("overwrite").text(join_path(ledger_path(state_dir), "run=initial"))
+    ordered.write.mode("overwrite").text(join_path(ledger_path(state_dir), "run=initial"))
 
 
 def run_once(spark: SparkSession, pages: DataFrame, outcome: DataFrame, responses: DataFrame, state_dir: str,
@@ -79,7 +79,7 @@ def run_once(spark: SparkSession, pages: DataFrame, outcome: DataFrame, response
     bars = history.chart_to_bars(picked).select("symbol", "bar_ts", *CSV_VALUES)
     write_symbol_csvs(bars, csv_base)
     appended = chosen.orderBy("requested_at", "response_id").select(F.col("symbol").alias("value"))
-    appended.coalesce(1).write.mode("overwrite").text(join_path(ledger_path(state_dir), f"run={run_id}"))
+    appended.write.mode("overwrite").text(join_path(ledger_path(state_dir), f"run={run_id}"))
     return chosen.withColumn("saved_in", F.lit(run_id))
 
 
@@ -121,7 +121,8 @@ def save_history(spark: SparkSession, pages: DataFrame, ledger_lines: DataFrame,
     Writes one CSV per saved symbol under ``{state_dir}/csv``, then appends the
     saved symbols to the ledger under ``{state_dir}/ledger`` (after the CSVs
     have committed), and writes an ``i/N`` report per listed symbol under
-    ``{state_dir}/report``.  Returns the saved bars.
+    ``{state_dir}/report``.  The bars are decoded once, into ``{state_dir}/bars``;
+    the files and the returned rows come from there.
     """
     seed_ledger(ledger_lines, state_dir)
     outcome = history.outcomes(responses)
@@ -129,19 +130,22 @@ def save_history(spark: SparkSession, pages: DataFrame, ledger_lines: DataFrame,
     chosen = history.first_ok_per_symbol(outcome, pending).cache()
     picked = responses.join(chosen.select("response_id"), "response_id", "left_semi")
     bars = history.chart_to_bars(picked).select("symbol", "bar_ts", *CSV_VALUES)
+    bars_path = join_path(state_dir, "bars")
+    bars.write.mode("overwrite").parquet(bars_path)
+    bars = spark.read.schema(bars.schema).parquet(bars_path)
     write_symbol_csvs(bars, join_path(state_dir, "csv"))
     appended = chosen.orderBy("requested_at", "response_id").select(F.col("symbol").alias("value"))
-    appended.coalesce(1).write.mode("overwrite").text(join_path(ledger_path(state_dir), "run=all"))
+    appended.write.mode("overwrite").text(join_path(ledger_path(state_dir), "run=all"))
     listed = universe.listed_symbols(pages)
     finished = universe.ledger_symbols(ledger_lines).withColumn("in_ledger", F.lit(True))
     saved = chosen.select("symbol", F.lit(True).alias("saved"))
-    n = F.count(F.lit(1)).over(Window.partitionBy())
+    n = listed.agg(F.count(F.lit(1))).scalar()
     report = listed.join(finished, "symbol", "left").join(saved, "symbol", "left").select(
         F.concat((F.col("pos") + 1).cast("string"), F.lit("/"), n.cast("string")).alias("progress"),
         "symbol",
         F.when(F.col("in_ledger"), "skipped").when(F.col("saved"), "saved").otherwise("no_data").alias("outcome"),
     )
-    report.coalesce(1).write.mode("overwrite").json(join_path(state_dir, "report"))
+    report.write.mode("overwrite").json(join_path(state_dir, "report"))
     chosen.unpersist()
     return bars
 
