@@ -43,14 +43,20 @@ def n_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def with_row(docs: DataFrame, name: str = "_row") -> DataFrame:
-    """Number the rows of a stored table by their place in its files.
+def with_row(docs: DataFrame) -> DataFrame:
+    """The rows with a number each in ``_row``; a table from ``numbered`` keeps its own.
 
     Ids may repeat or be null, so decisions about single rows refer to this
-    number.  ``docs`` must be a table scan: then every plan over it sees the
-    same numbers, whichever columns it reads.
+    number.  New numbers hold for one reading only: the next one may split the
+    files differently.  To join decisions back to their rows, start from
+    ``numbered``.
     """
-    return docs.withColumn(name, F.monotonically_increasing_id())
+    return docs if "_row" in docs.columns else docs.withColumn("_row", F.monotonically_increasing_id())
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows stored together with new numbers in ``_row``, which every later reading sees."""
+    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
 
 
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:

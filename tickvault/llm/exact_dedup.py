@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm.common import SPACE, saved, with_row
+from tickvault.llm.common import SPACE, numbered, saved, with_row
 from tickvault.session import ship_package
 from tickvault.sources.tables import read_table
 
@@ -128,7 +128,7 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     ``doc_id``, ``digest``, ``keep_row``, ``keep_id``, ``group_size``.
     An empty table gives an empty result; other columns are not read.
     """
-    rows = saved(with_row(docs.select("doc_id", "text"))
+    rows = saved(with_row(docs)
                  .select("_row", "doc_id", text_digest(F.col("text")).alias("digest")), "digests")
     first, last, total = rows.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
     middle = None if first is None else (first + last) // 2
@@ -153,9 +153,10 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of a stored table without exact copies; columns stay as they are."""
+    docs = numbered(docs)
     groups = exact_groups(docs)
     copies = saved(groups.where("_row <> keep_row").select("_row"), "copies")
-    return with_row(docs).join(copies, "_row", "left_anti").drop("_row")
+    return docs.join(copies, "_row", "left_anti").drop("_row")
 
 
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickvault.llm.common import n_words, saved, with_row
+from tickvault.llm.common import n_words, numbered, saved, with_row
 from tickvault.sources.tables import read_table
 
 #: A document is used at most this many times.
@@ -82,7 +82,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     ``uses`` (0 to ``MOST_REPEATS``).  A null source is a source of its own.
     The hash covers id and text, so repeated rows are used alike and reruns agree.
     """
-    rows = saved(with_row(docs.select("doc_id", "source", "text")).select(
+    rows = saved(with_row(docs).select(
         "_row", "doc_id", "source", n_words(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("hash")),
         "document-sizes")
     targets = saved(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights), "targets")
@@ -101,8 +101,9 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     A document without words is kept once: it takes nothing from any budget.
     """
+    docs = numbered(docs)
     uses = mix(docs).select("_row", F.when(F.col("size") == 0, 1).otherwise(F.col("uses")).cast("int").alias("_uses"))
-    return (with_row(docs).join(saved(uses.where("_uses <> 1"), "uses"), "_row", "left")
+    return (docs.join(saved(uses.where("_uses <> 1"), "uses"), "_row", "left")
             .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.coalesce("_uses", F.lit(1)))))
             .drop("_row", "_uses", "_copy"))
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm.common import map_batches, saved, with_row
+from tickvault.llm.common import map_batches, numbered, saved, with_row
 from tickvault.llm.components import components
 from tickvault.sources.tables import read_table
 
@@ -162,7 +162,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
     row that has it (the first of several).  Null and empty texts have the
     fingerprint 0, which links like any other; null ids come last.
     """
-    rows = saved(map_batches(with_row(docs.select("doc_id", "text")), _fingerprints,
+    rows = saved(map_batches(with_row(docs).select("_row", "doc_id", "text"), _fingerprints,
                              "_row long, doc_id long, print long"), "fingerprints")
     best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
     distinct = saved(rows.groupBy("print").agg(best.alias("best")), "distinct-prints")
@@ -177,8 +177,9 @@ def near_groups(docs: DataFrame) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One row of each component of a stored table; columns stay as they are."""
+    docs = numbered(docs)
     copies = saved(near_groups(docs).where("_row <> keep_row").select("_row"), "near-copies")
-    return with_row(docs).join(copies, "_row", "left_anti").drop("_row")
+    return docs.join(copies, "_row", "left_anti").drop("_row")
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

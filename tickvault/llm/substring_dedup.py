@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm.common import map_batches, saved, with_row
+from tickvault.llm.common import map_batches, numbered, saved
 from tickvault.sources.tables import read_table
 
 #: Length of the strings that may stand only once.
@@ -137,7 +137,7 @@ def _exploded(batch: pa.RecordBatch) -> dict:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(_row, start, stop) in bytes: together they cover every repeated string of a stored table's texts.
+    """(_row, start, stop) in bytes: together they cover every repeated string of a numbered table's texts.
 
     Anchors with the same text around them repeat as a whole.  Anchors that only
     share their gram are compared string by string: one region of each text
@@ -145,7 +145,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     ``TASK_REGIONS`` are spread by string instead.  All strings of an anchor
     contain it, so the repeated ones cover one span.
     """
-    texts = with_row(docs.select("text"))
+    texts = docs.select("_row", "text")
     found = saved(map_batches(texts, _anchors, "_row long, first long, last long, gram long, context long"), "anchors")
     contexts = found.groupBy("context").agg(F.count("*").alias("n"), F.min(F.struct("_row", "first", "last", "gram")).alias("at"))
     contexts = saved(contexts.select("context", "n", "at.*"), "anchor-texts")
@@ -190,9 +190,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Null texts are empty.  Cuts follow bytes, so ``kept`` may begin or end
     inside a character.
     """
+    docs = numbered(docs.select("doc_id", "text"))
     spans = saved(repeated_spans(docs), "repeated-spans").groupBy("_row").agg(
         F.collect_set(F.struct("start", "stop")).alias("spans"))
-    return map_batches(with_row(docs.select("doc_id", "text")).join(spans, "_row", "left"), _kept,
+    return map_batches(docs.join(spans, "_row", "left"), _kept,
                        "_row long, doc_id long, kept binary, n_bytes long, spans array<struct<start: long, stop: long>>")
 
 

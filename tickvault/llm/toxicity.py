@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm.common import SPACE, map_batches, saved, with_row
+from tickvault.llm.common import SPACE, map_batches, numbered, saved, with_row
 from tickvault.sources.tables import read_table
 
 #: Labelled documents of each class that the model is fitted on, at most (the lowest id hashes).
@@ -143,15 +143,16 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
         return {"_row": batch["_row"], "doc_id": batch["doc_id"], "score": np.array([f[0] for f in found]),
                 "passages": [[{"first_word": a, "last_word": b, "chance": c} for a, b, c in f[1]] for f in found]}
 
-    return map_batches(with_row(docs.select("doc_id", "text")), run,
+    return map_batches(with_row(docs).select("_row", "doc_id", "text"), run,
                        "_row long, doc_id long, score double, "
                        "passages array<struct<first_word: int, last_word: int, chance: double>>")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of a stored table that are not toxic; columns stay as they are."""
+    docs = numbered(docs)
     toxic = saved(score_documents(docs, labels).where(F.col("score") >= TOXIC).select("_row"), "toxic-rows")
-    return with_row(docs).join(toxic, "_row", "left_anti").drop("_row")
+    return docs.join(toxic, "_row", "left_anti").drop("_row")
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
