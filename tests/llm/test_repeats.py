@@ -40,8 +40,7 @@ def test_repeated_substrings(spark, tmp_path, monkeypatch):
 
 
 def shingle_set(line):
-    starts = [i for i, c in enumerate(line) if c != " " and (i == 0 or line[i - 1] == " ")]
-    return {line[i:i + line_dedup.SHINGLE] for i in starts}
+    return {line[i:i + 5] for i in range(max(1, len(line) - 4))}
 
 
 def test_similar_lines(spark, tmp_path):
