@@ -242,6 +242,15 @@ def test_toxicity_on_held_out_documents(spark, tmp_path):
     assert nothing.agg({"score": "max"}).first()[0] == 0
 
 
+def test_short_words_can_be_toxic(spark):
+    """The made-up insult "zob" stands in for toxic words of three letters."""
+    rng = random.Random(9)
+    made = [(i, sentence(rng, 40) + " zob, zob zob!" * (i % 5 == 0), int(i % 5 == 0)) for i in range(600)]
+    frame = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    got = toxicity.score_documents(frame.select("doc_id", "text"), frame.select("doc_id", "toxic")).collect()
+    assert all((r.score >= toxicity.TOXIC) == (r.doc_id % 5 == 0) for r in got)
+
+
 def test_encoding_equals_the_library_and_comes_back(docs, rows):
     import numpy as np
     import sentencepiece

@@ -20,7 +20,7 @@ from tickvault.sources.tables import read_table
 
 #: Labelled documents of each class that the model is fitted on, at most (the lowest id hashes).
 FIT_DOCUMENTS = 10_000
-#: A token is a word or its first letters: insults share stems with many endings.
+#: A token is a word of any length or its first letters: insults share stems with many endings.
 STEMS = (4, 5, 6)
 #: Size of the prior, as a share of each class, and standard errors from zero that a token needs.
 PRIOR_SHARE, LEAST_Z = 0.1, 3.0
@@ -39,7 +39,7 @@ def fit(texts: DataFrame) -> dict[str, float]:
     words = texts.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), SPACE))).alias("word"))
     word = F.btrim("word", F.lit(_TRIM))
     tokens = F.array_distinct(F.array(word, *(F.substring(word, 1, n) for n in STEMS)))
-    counts = (words.where(word != "").select("toxic", F.explode(tokens).alias("token")).where(F.length("token") >= STEMS[0])
+    counts = (words.where(word != "").select("toxic", F.explode(tokens).alias("token"))
               .groupBy("token").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")))
     counts = saved(counts, "token-counts")
     all_a, all_b = (float(x or 0) for x in counts.agg(F.sum("a"), F.sum("b")).first())
@@ -51,7 +51,7 @@ def fit(texts: DataFrame) -> dict[str, float]:
     odds = F.log(a / (all_a * grown - a)) - F.log(b / (all_b * grown - b))
     found = (counts.select("token", "a", odds.alias("odds"), (odds / F.sqrt(1 / a + 1 / b)).alias("z"))
              .where((F.col("z") >= LEAST_Z) & (F.col("odds") >= math.log(10))).collect())
-    share = min(0.5, sum(r["a"] for r in found if len(r["token"]) == STEMS[0]) / all_a)
+    share = min(0.5, sum(r["a"] for r in found if len(r["token"]) <= STEMS[0]) / all_a)
     return {r["token"]: r["odds"] for r in found} | {"": math.log(1 - share) if share else 0.0}
 
 
