@@ -175,11 +175,43 @@ def test_mix_meets_the_targets(docs, rows):
     for source_size, goal in found:
         own = [r for r in got if (r.source_size, round(r.target, 6)) == (source_size, goal)]
         assert all(0 <= r.uses <= 3 for r in own)
-        assert abs(sum(r.uses * r.size for r in own) - goal) <= 50 * max(r.size for r in own) if source_size else True
+        alike = sum((size[s], round(target[s], 6)) == (source_size, goal) for s in order)
+        assert abs(sum(r.uses * r.size for r in own) - alike * goal) <= alike * max(r.size for r in own)
     again = mixing.mix(docs).collect()
     assert sorted((r._row, r.uses) for r in got) == sorted((r._row, r.uses) for r in again)
 
 
+def test_mix_takes_repeated_rows_one_by_one(spark):
+    made = [(1, "a b c d e f g h i j", "copies")] * 400 + [(i, "a b c d e f g h i j", "single") for i in range(2, 402)]
+    got = mixing.mix(spark.createDataFrame(made, "doc_id long, text string, source string")).collect()
+    for source in (lambda r: r.doc_id == 1, lambda r: r.doc_id > 1):
+        own = [r for r in got if source(r)]
+        assert abs(sum(r.uses * r.size for r in own) - own[0].target) <= 10
+
+
+CLASHING = {"_row": "'x'", "_uses": "array(1)", "_copy": "'y'", "file": "true", "at": "'z'", "doc": "1.5D", "_metadata": "'m'"}
+
+
+@pytest.mark.parametrize("dropping", [
+    exact_dedup.drop_copies, simhash.drop_near_copies, mixing.mixed_documents,
+    lambda docs: toxicity.drop_toxic(docs, docs.selectExpr("doc_id", "int(doc_id % 2) AS toxic"))])
+def test_columns_may_have_any_name(docs, dropping):
+    plain = docs.select("doc_id", "text", "source")
+    more = plain.selectExpr("*", *(f"{v} AS `{k}`" for k, v in CLASHING.items()))
+    got, want = dropping(more), dropping(plain)
+    assert got.dtypes == more.dtypes
+    assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
+
+
+@pytest.mark.parametrize("listing", [
+    exact_dedup.exact_groups, simhash.near_groups, mixing.mix, host_rules.judge, secrets.find_secrets])
+def test_results_do_not_depend_on_other_columns(docs, listing):
+    plain = docs.select("doc_id", "text", "source")
+    more = plain.selectExpr("*", *(f"{v} AS `{k}`" for k, v in CLASHING.items()))
+    rows = lambda found: sorted(map(str, found.drop("_row", "keep_row").collect()))
+    assert rows(listing(more)) == rows(listing(plain))
+
+
 def test_document_measures():
     rng = random.Random(4)
     texts = [None, "", "  \n", "a b", "é# $\nb\n\nb\n b", *(" ".join(rng.choice("abc") for _ in range(n)) for n in range(4, 40)),

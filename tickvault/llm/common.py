@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.session import fresh_dir, ship_package
@@ -43,20 +44,37 @@ def n_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def with_row(docs: DataFrame) -> DataFrame:
-    """The rows with a number each in ``_row``; a table from ``numbered`` keeps its own.
+def with_row(docs: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of a table, with a number for each row in ``_row``.
 
     Ids may repeat or be null, so decisions about single rows refer to this
-    number.  New numbers hold for one reading only: the next one may split the
-    files differently.  To join decisions back to their rows, start from
-    ``numbered``.
+    number.  It holds for one reading only: the next one may split the files
+    differently.  To join decisions back to their rows, start from ``numbered``.
     """
-    return docs if "_row" in docs.columns else docs.withColumn("_row", F.monotonically_increasing_id())
+    return docs.select(F.monotonically_increasing_id().alias("_row"), *columns)
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """The rows stored together with new numbers in ``_row``, which every later reading sees."""
-    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    """The rows as ``doc``, a struct of all their columns, with a number in ``_row`` that every reading sees.
+
+    In a table read from Parquet files, a row's file and its place there make
+    the number, so nothing is copied.  Any other table is stored first.  The
+    struct keeps all columns apart from those that operators add.
+    """
+    doc = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")
+    steps = re.findall(r"^[\s:+-]*(\w+)", docs._jdf.queryExecution().analyzed().toString(), re.MULTILINE)
+    if not set(steps) <= {"Project", "Filter", "SubqueryAlias", "Relation"} or steps.count("Relation") != 1:
+        return saved(docs.select(F.monotonically_increasing_id().alias("_row"), doc), "numbered-rows")
+    place = docs.metadataColumn("_metadata")
+    files = docs.select(place["file_path"].alias("file")).distinct()
+    files = saved(files.withColumn("number", F.row_number().over(Window.orderBy("file")).cast("long")), "files")
+    rows = docs.select(place["file_path"].alias("file"), place["row_index"].alias("at"), doc)
+    return rows.join(sized(files), "file").select((F.shiftleft("number", 40) + F.col("at")).alias("_row"), "doc")
+
+
+def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """The table behind ``numbered`` rows without those that the saved table ``gone`` lists by ``_row``."""
+    return rows.join(sized(gone), "_row", "left_anti").select("doc.*")
 
 
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm.common import SPACE, numbered, saved, with_row
+from tickvault.llm.common import SPACE, numbered, saved, with_row, without
 from tickvault.session import ship_package
 from tickvault.sources.tables import read_table
 
@@ -118,7 +118,12 @@ def look_up(index: DataFrame, new: DataFrame, shards: int) -> DataFrame:
 
 
 def exact_groups(docs: DataFrame) -> DataFrame:
-    """Group the rows of a stored table by equal text.
+    """Group the rows of a table by equal text; see ``grouped``."""
+    return grouped(with_row(docs, "doc_id", "text"))
+
+
+def grouped(rows: DataFrame) -> DataFrame:
+    """Group (_row, doc_id, text) rows by equal text.
 
     The table is taken as two deliveries: documents up to the middle of the
     id range were there before and form the index, the later ones (and those
@@ -128,8 +133,7 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     ``doc_id``, ``digest``, ``keep_row``, ``keep_id``, ``group_size``.
     An empty table gives an empty result; other columns are not read.
     """
-    rows = saved(with_row(docs)
-                 .select("_row", "doc_id", text_digest(F.col("text")).alias("digest")), "digests")
+    rows = saved(rows.select("_row", "doc_id", text_digest(F.col("text")).alias("digest")), "digests")
     first, last, total = rows.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
     middle = None if first is None else (first + last) // 2
     shards = total // SHARD_DIGESTS + 1
@@ -152,11 +156,10 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The rows of a stored table without exact copies; columns stay as they are."""
-    docs = numbered(docs)
-    groups = exact_groups(docs)
-    copies = saved(groups.where("_row <> keep_row").select("_row"), "copies")
-    return docs.join(copies, "_row", "left_anti").drop("_row")
+    """The rows of a table without exact copies; columns stay as they are, whatever their names."""
+    rows = numbered(docs)
+    groups = grouped(rows.select("_row", "doc.doc_id", "doc.text"))
+    return without(rows, saved(groups.where("_row <> keep_row").select("_row"), "copies"))
 
 
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

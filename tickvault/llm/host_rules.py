@@ -99,7 +99,7 @@ def judge(docs: DataFrame) -> DataFrame:
     A document is kept if it passes its own rules and its host passes.  A null
     or empty text has no words and fails; a null ``source`` is a host of its own.
     """
-    rows = map_batches(with_row(docs.select("doc_id", "source", "text")), _measured,
+    rows = map_batches(with_row(docs, "doc_id", "source", "text"), _measured,
                        "_row long, doc_id long, source string, " + MEASURES)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     rows = saved(rows.withColumn("base_failed", failed), "document-measures")

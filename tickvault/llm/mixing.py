@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickvault.llm.common import n_words, numbered, saved, with_row
+from tickvault.llm.common import n_words, numbered, saved, sized
 from tickvault.sources.tables import read_table
 
 #: A document is used at most this many times.
@@ -73,18 +73,35 @@ def hash_thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     return open_ranges.select(F.col("of").alias("source"), F.col("edge").alias("threshold"))
 
 
+def told_apart(rows: DataFrame) -> DataFrame:
+    """Saved rows with a hash of its own for each of those that share one."""
+    shared = saved(rows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash", F.lit(True).alias("shared")),
+                   "repeated-rows")
+    if shared.isEmpty():
+        return rows
+    own = F.when(F.col("shared"), F.xxhash64("hash", "_row")).otherwise(F.col("hash"))
+    return saved(rows.join(sized(shared), "hash", "left").withColumn("hash", own).drop("shared"), "document-sizes")
+
+
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
-    """How often the mix uses each row of a stored table.
+    """How often the mix uses each row of a table; see ``planned_uses``."""
+    return planned_uses(numbered(docs).select("_row", "doc.doc_id", "doc.source", "doc.text"), weights)
+
+
+def planned_uses(rows: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
+    """How often the mix uses each (_row, doc_id, source, text) row.
 
     A target of 2.4 times a source's size uses each of its documents twice and
     a hashed 40 % of its words once more.  Returns ``_row``, ``doc_id``,
     ``size`` (words; 0 for a null text), ``source_size``, ``target`` and
     ``uses`` (0 to ``MOST_REPEATS``).  A null source is a source of its own.
-    The hash covers id and text, so repeated rows are used alike and reruns agree.
+    The hash covers id and text, and for repeated rows their number too, so that
+    these are used one by one; reruns agree.
     """
-    rows = saved(with_row(docs).select(
+    rows = saved(rows.select(
         "_row", "doc_id", "source", n_words(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("hash")),
         "document-sizes")
+    rows = told_apart(rows)
     targets = saved(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights), "targets")
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     plan = targets.withColumn("whole", whole).withColumn("budget", F.col("target") - F.col("whole") * F.col("source_size"))
@@ -97,15 +114,15 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The rows of a stored table as the mix uses them: left out, once, or repeated.
+    """The rows of a table as the mix uses them: left out, once, or repeated; columns stay as they are.
 
     A document without words is kept once: it takes nothing from any budget.
     """
-    docs = numbered(docs)
-    uses = mix(docs).select("_row", F.when(F.col("size") == 0, 1).otherwise(F.col("uses")).cast("int").alias("_uses"))
-    return (docs.join(saved(uses.where("_uses <> 1"), "uses"), "_row", "left")
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.coalesce("_uses", F.lit(1)))))
-            .drop("_row", "_uses", "_copy"))
+    rows = numbered(docs)
+    uses = planned_uses(rows.select("_row", "doc.doc_id", "doc.source", "doc.text")).select(
+        "_row", F.when(F.col("size") == 0, 1).otherwise(F.col("uses")).cast("int").alias("uses"))
+    return (rows.join(sized(saved(uses.where("uses <> 1"), "uses")), "_row", "left")
+            .select("doc", F.explode(F.array_repeat(F.lit(0), F.coalesce("uses", F.lit(1))))).select("doc.*"))
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:

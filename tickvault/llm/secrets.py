@@ -153,7 +153,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     the labelled credentials, and the tokens beside them stand for the rest.
     """
     found = saved(map_batches(
-        with_row(docs.select("doc_id", "text")), _scan,
+        with_row(docs, "doc_id", "text"), _scan,
         "_row long, doc_id long, base array<struct<start: int, stop: int, kind: int, value: string>>, "
         "others array<struct<start: int, value: string>>"), "secret-scan")
     credentials = _lowest(found.select(F.explode("base.value").alias("value")))

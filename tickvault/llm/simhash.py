@@ -16,10 +16,10 @@ import itertools
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickvault.llm.common import map_batches, numbered, saved, with_row
+from tickvault.llm.common import map_batches, numbered, saved, with_row, without
 from tickvault.llm.components import components
 from tickvault.sources.tables import read_table
 
@@ -137,11 +137,10 @@ def close_links(prints: DataFrame) -> DataFrame:
 
     keys = map_batches(prints, run, "key long, print long")
     close = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MOST_BITS
-    buckets = saved(keys.groupBy("key").agg(F.min("print").alias("low"), F.max("print").alias("high"),
-                                            F.count("*").alias("n")).where("n > 1"), "buckets")
-    members = saved(keys.join(buckets.where("n > 2").select("key", "low", "high"), "key"), "bucket-members")
-    links = saved(buckets.select("low", "high").where(close("low", "high")).toDF("a", "b")
-                  .union(members.select("print", "low").where(close("print", "low")))
+    bucket = Window.partitionBy("key")
+    members = saved(keys.select("key", "print", F.min("print").over(bucket).alias("low"), F.max("print").over(bucket).alias("high"))
+                    .where("low <> high"), "bucket-members")
+    links = saved(members.select("print", "low").where(close("print", "low")).toDF("a", "b")
                   .union(members.select("print", "high").where(close("print", "high"))).where("a <> b").distinct(),
                   "close-prints")
     roots = saved(components(links), "first-roots")
@@ -156,14 +155,18 @@ def close_links(prints: DataFrame) -> DataFrame:
 
 
 def near_groups(docs: DataFrame) -> DataFrame:
-    """``_row``, ``doc_id``, ``print``, ``component_id`` and ``keep_row`` of each row of a stored table.
+    """The groups of near copies in a table; see ``grouped``."""
+    return grouped(with_row(docs, "doc_id", "text"))
+
+
+def grouped(rows: DataFrame) -> DataFrame:
+    """``_row``, ``doc_id``, ``print``, ``component_id`` and ``keep_row`` of each (_row, doc_id, text) row.
 
     ``component_id`` is the smallest id of the component and ``keep_row`` the
     row that has it (the first of several).  Null and empty texts have the
     fingerprint 0, which links like any other; null ids come last.
     """
-    rows = saved(map_batches(with_row(docs).select("_row", "doc_id", "text"), _fingerprints,
-                             "_row long, doc_id long, print long"), "fingerprints")
+    rows = saved(map_batches(rows, _fingerprints, "_row long, doc_id long, print long"), "fingerprints")
     best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
     distinct = saved(rows.groupBy("print").agg(best.alias("best")), "distinct-prints")
     roots = saved(components(close_links(distinct.select("print"))), "roots")
@@ -176,10 +179,10 @@ def near_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """One row of each component of a stored table; columns stay as they are."""
-    docs = numbered(docs)
-    copies = saved(near_groups(docs).where("_row <> keep_row").select("_row"), "near-copies")
-    return docs.join(copies, "_row", "left_anti").drop("_row")
+    """One row of each component of a table; columns stay as they are, whatever their names."""
+    rows = numbered(docs)
+    groups = grouped(rows.select("_row", "doc.doc_id", "doc.text"))
+    return without(rows, saved(groups.where("_row <> keep_row").select("_row"), "near-copies"))
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

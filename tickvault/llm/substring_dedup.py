@@ -190,7 +190,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Null texts are empty.  Cuts follow bytes, so ``kept`` may begin or end
     inside a character.
     """
-    docs = numbered(docs.select("doc_id", "text"))
+    docs = numbered(docs).select("_row", "doc.doc_id", "doc.text")
     spans = saved(repeated_spans(docs), "repeated-spans").groupBy("_row").agg(
         F.collect_set(F.struct("start", "stop")).alias("spans"))
     return map_batches(docs.join(spans, "_row", "left"), _kept,

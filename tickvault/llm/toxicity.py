@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm.common import SPACE, map_batches, numbered, saved, with_row
+from tickvault.llm.common import SPACE, map_batches, numbered, saved, with_row, without
 from tickvault.sources.tables import read_table
 
 #: Labelled documents of each class that the model is fitted on, at most (the lowest id hashes).
@@ -130,12 +130,17 @@ def held_out() -> Column:
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``_row``, ``doc_id``, ``score`` (0 to 1) and ``passages`` of each row of a stored table.
+    """The scores of a table's documents; see ``scored``."""
+    return scored(with_row(docs, "doc_id", "text"), labels)
+
+
+def scored(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """``_row``, ``doc_id``, ``score`` (0 to 1) and ``passages`` of each (_row, doc_id, text) row.
 
     Null and empty texts score 0.  Without labels of both classes every
     document scores 0.  Labels that are neither 0 nor 1 are not used.
     """
-    model = fit(fit_rows(docs, labels))
+    model = fit(fit_rows(rows, labels))
     scorer = Scorer(model)
 
     def run(batch: pa.RecordBatch) -> dict:
@@ -143,16 +148,16 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
         return {"_row": batch["_row"], "doc_id": batch["doc_id"], "score": np.array([f[0] for f in found]),
                 "passages": [[{"first_word": a, "last_word": b, "chance": c} for a, b, c in f[1]] for f in found]}
 
-    return map_batches(with_row(docs).select("_row", "doc_id", "text"), run,
+    return map_batches(rows, run,
                        "_row long, doc_id long, score double, "
                        "passages array<struct<first_word: int, last_word: int, chance: double>>")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of a stored table that are not toxic; columns stay as they are."""
-    docs = numbered(docs)
-    toxic = saved(score_documents(docs, labels).where(F.col("score") >= TOXIC).select("_row"), "toxic-rows")
-    return docs.join(toxic, "_row", "left_anti").drop("_row")
+    """The rows of a table that are not toxic; columns stay as they are, whatever their names."""
+    rows = numbered(docs)
+    found = scored(rows.select("_row", "doc.doc_id", "doc.text"), labels)
+    return without(rows, saved(found.where(F.col("score") >= TOXIC).select("_row"), "toxic-rows"))
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
