@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
         "local[4]",
         shuffle_partitions=4,
         extra={"spark.tickvault.workDir": work, "spark.checkpoint.dir": work,
-               "spark.driver.memory": "4g"},
+               "spark.hadoop.fs.viewfs.mounttable.store.link./shared": f"file://{work}", "spark.driver.memory": "4g"},
     )
     s.sparkContext.setLogLevel("ERROR")
     yield s

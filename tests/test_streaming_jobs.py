@@ -2,6 +2,8 @@
 
 import glob
 import os
+import subprocess
+import sys
 
 import pyarrow.parquet as pq
 import pytest
@@ -168,14 +170,48 @@ def test_bar_time_store_is_incremental(spark, base):
     assert_same_rows(rows_of(archive_plan.read_bar_time_store(spark, store)), rows_of(want))
 
 
-def test_console_preview_and_flush_options(spark, base, capfd):
-    from tickvault.streaming import raw
+def test_console_preview_prints_whole_values(tmp_path):
+    """The console belongs to the session's process, so a process of its own prints a made-up long value."""
+    value = "made-up " * 400 + "end"
+    code = f"""
+from tickvault.session import build_session
+from tickvault.sources import topic
+from tickvault.streaming import bars
+from pyspark.sql import functions as F
+spark = build_session("local[1]")
+row = spark.range(1).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+    F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"), F.lit("k1").cast("binary").alias("key"),
+    F.lit({value!r}).cast("binary").alias("value"))
+row.write.parquet({str(tmp_path / "topic")!r})
+bars.start_preview(topic.file_stream(spark, {str(tmp_path / "topic")!r}), {{"availableNow": True}}).awaitTermination()
+"""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    found = subprocess.run([sys.executable, "-c", code], cwd=root, capture_output=True, text=True, timeout=180)
+    assert value in found.stdout and "k1" in found.stdout, found.stderr[-2000:]
+
+
+def test_a_backlog_takes_several_batches(spark, base):
+    out = fresh_dir(spark, "t-backlog")
+    topic_dir = join_path(out, "topic")
+    topic_source.publish_records(read_table(spark, base, "quote_topic"), topic_dir, 6)
+    target = archive.ArchiveTarget(join_path(out, "archive"), "backlog")
+    size = max(os.path.getsize(p) for p in glob.glob(os.path.join(topic_dir.replace("file:", ""), "*.parquet")))
+    stream = topic_source.file_stream(spark, topic_dir, max_bytes_per_trigger=2 * size)
+    archive_plan.run(archive.start_archive(stream, target, join_path(out, "ckpt"), trigger={"availableNow": True}))
+    assert archive.read_batch_log(spark, target).count() >= 3
+    got = rows_of(archive_plan.typed_archive(spark, target))
+    assert_same_rows(got, rows_of(records.type_wire_text(records.decode_messages(read_table(spark, base, "quote_topic")))))
+
 
-    stream = topic_source.file_stream(spark, table_path(base, "quote_topic"))
-    query = stream_bars.start_preview(stream, {"availableNow": True})
-    query.awaitTermination()
-    assert query.exception() is None
-    assert raw.kafka_flush_options() == {"minOffsetsPerTrigger": 100, "maxTriggerDelay": "10s"}
+def test_raw_arrays_are_packed_into_few_files(spark):
+    from tickvault.sinks import files
+
+    path = join_path(fresh_dir(spark, "t-arrays"), "arrays")
+    files.write_json_arrays(spark.range(0, 100_000, 1, 8).selectExpr("id", "concat('made-up ', id) AS raw"), path)
+    assert len(glob.glob(os.path.join(path.replace("file:", ""), "part-*"))) <= 4
+    sizes = [r.n for r in spark.read.text(path).select(F.json_array_length("value").alias("n")).collect()]
+    assert sum(sizes) == 100_000 and max(sizes) <= 1000
+    assert files.read_json_arrays(spark, path, "id long, raw string").distinct().count() == 100_000
 
 
 def test_publish_then_archive_end_to_end(spark, base):
@@ -195,14 +231,6 @@ def test_publish_then_archive_end_to_end(spark, base):
     assert run.missing.count() >= 0
 
 
-def test_raw_archive_flushes_cover_every_message(spark, base):
-    rows = pq.read_table(table_path(base, "quote_topic")).to_pylist()
-    flushes = jobs.raw_archive_flush_policy(spark, base).collect()
-    assert sum(f.records for f in flushes) == sum(1 for r in rows if r["value"] is not None)
-    assert all(f.arrays >= 1 and f.records <= 1000 * f.arrays for f in flushes)
-    assert len(flushes) >= 2
-
-
 def test_router_replay_replaces_its_own_rows(spark, base):
     out = fresh_dir(spark, "t-router")
     topic_dir = join_path(out, "topic")

@@ -411,11 +411,6 @@ def archive_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     return archive_plan.archive_raw(spark, _topic_path(base_dir))
 
 
-def raw_archive_flush_policy(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flushes of the raw archive under the size / time / idle policy, one row per flush."""
-    return archive_plan.raw_archive_flushes(spark, _topic(spark, base_dir))
-
-
 def preview_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Topic records as untruncated text, streamed from the earliest offset."""
     prepare(spark)

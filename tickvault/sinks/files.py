@@ -42,16 +42,18 @@ def write_partitions(df: DataFrame, path: str, parts: list[str], fmt: str, optio
 
 
 def write_json_arrays(df: DataFrame, path: str, max_per_array: int = 1000) -> None:
-    """Write rows as compact JSON arrays, one array per file, at most ``max_per_array`` rows each.
+    """Write rows as compact JSON arrays of at most ``max_per_array`` rows, one array on each line.
 
     Rows are grouped by task and position within the task, so an array never
-    gathers more than ``max_per_array`` rows and no group spans tasks.
+    gathers more than ``max_per_array`` rows and no group spans tasks.  Arrays
+    are packed into files of about the session's advisory partition size
+    (``spark.sql.adaptive.advisoryPartitionSizeInBytes``).
     """
     slot = F.floor(F.monotonically_increasing_id() / F.lit(max_per_array))
     grouped = df.groupBy(F.spark_partition_id().alias("_task"), slot.alias("_slot")).agg(
         F.to_json(F.collect_list(F.struct(*df.columns))).alias("value")
     )
-    grouped.select("value").write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
+    grouped.select("value").hint("rebalance").write.mode("overwrite").text(path)
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -11,6 +11,7 @@ checkpoint guarantees no record is lost or written twice.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,18 +26,20 @@ from tickvault.sources.tables import balanced
 
 @dataclass
 class ArchiveTarget:
-    """Where one named consumer archives: ``{base}/json``, ``{base}/parquet`` and a batch log."""
+    """Where one named consumer archives: a folder for each copy, and a batch log."""
 
     base: str
     consumer: str
+    json_prefix: str = "json"
+    parquet_prefix: str = "parquet"
 
     @property
     def json_path(self) -> str:
-        return join_path(self.base, "json")
+        return join_path(self.base, self.json_prefix)
 
     @property
     def parquet_path(self) -> str:
-        return join_path(self.base, "parquet")
+        return join_path(self.base, self.parquet_prefix)
 
     @property
     def batch_log(self) -> str:
@@ -44,8 +47,8 @@ class ArchiveTarget:
 
 
 def with_batch_clock(stream: DataFrame) -> DataFrame:
-    """Message bytes plus the micro-batch clock, fixed in the streaming plan."""
-    return stream.select("value", F.current_timestamp().alias("batch_clock"))
+    """Message bytes, the record's own time and the micro-batch clock, fixed in the streaming plan."""
+    return stream.select("value", F.col("timestamp").alias("sent_ts"), F.current_timestamp().alias("batch_clock"))
 
 
 def observed(stream: DataFrame, name: str = "archive") -> DataFrame:
@@ -62,10 +65,10 @@ def observed(stream: DataFrame, name: str = "archive") -> DataFrame:
 
 
 def archive_columns(batch: DataFrame) -> DataFrame:
-    """The eight wire fields as text plus the batch clock, one row per record."""
-    text = batch.select(wire.message_text(F.col("value")).alias("raw"), "batch_clock")
+    """The eight wire fields as text plus the record's time and the batch clock, one row per record."""
+    text = batch.select(wire.message_text(F.col("value")).alias("raw"), "sent_ts", "batch_clock")
     parsed = wire.with_wire_text(text, "m", F.col("raw"))
-    return parsed.select(*wire.decode_wire_text(F.col("m")), "batch_clock")
+    return parsed.select(*wire.decode_wire_text(F.col("m")), "sent_ts", "batch_clock")
 
 
 def _writer(target: ArchiveTarget, layout: str):
@@ -76,7 +79,7 @@ def _writer(target: ArchiveTarget, layout: str):
             if rows == 0:
                 return
             tag = f"{target.consumer}-{batch_id}"
-            out = batch.select(*[F.col(c) for c in files.ARCHIVE_TEXT_SCHEMA_COLUMNS], *files.hour_parts(F.col("batch_clock")),
+            out = batch.select(*files.ARCHIVE_TEXT_SCHEMA_COLUMNS, "sent_ts", *files.hour_parts(F.col("batch_clock")),
                                F.lit(tag).alias("batch"))
             if layout == "hourly":
                 parts = [*files.HOUR_PARTS, "batch"]
@@ -111,9 +114,18 @@ def start_archive(stream: DataFrame, target: ArchiveTarget, checkpoint: str, lay
     return writer.start()
 
 
+def stop_after_batch(query: StreamingQuery, poll: float = 0.1) -> None:
+    """Stop a query between two batches, so that none has to be repeated by the next start."""
+    done = lambda: (query.lastProgress or {"batchId": None})["batchId"]
+    running = done()
+    while query.isActive and query.status["isTriggerActive"] and done() == running:
+        time.sleep(poll)
+    query.stop()
+
+
 def read_archive(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read an archive copy back with an explicit schema (partition values stay text)."""
-    schema = files.ARCHIVE_TEXT_SCHEMA + ", year string, month string, day string, hour string, batch string"
+    schema = files.ARCHIVE_TEXT_SCHEMA + ", sent_ts timestamp, year string, month string, day string, hour string, batch string"
     if fmt == "parquet":
         return spark.read.schema(schema).option("basePath", path).parquet(path)
     return spark.read.schema(schema).option("basePath", path).json(path)

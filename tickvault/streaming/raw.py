@@ -1,15 +1,15 @@
-"""Raw archive: every message with all its fields, as compact JSON array files.
+"""Raw archive: every message with all its fields, as compact JSON arrays.
 
-The flush policy of a buffering consumer maps onto micro-batch triggers:
+Each micro-batch is one flush.  When it comes is up to the source:
 
-* size: on Kafka, ``minOffsetsPerTrigger=100`` waits until 100 records are available;
-* time: ``maxTriggerDelay`` (Kafka) or a processing-time trigger bounds the wait;
+* size: ``minOffsetsPerTrigger`` (Kafka) or ``waiting_stream`` (a topic folder)
+  waits until enough records are available;
+* time: ``maxTriggerDelay`` or the same source bounds the wait;
 * idle stop: :func:`stop_when_idle` stops the query after a quiet period;
-  every committed batch has already been written, so nothing stays buffered;
 * resume: the checkpoint holds the committed position of each partition.
 
-Each micro-batch is one flush; it is written as arrays of at most
-``max_per_array`` records so that no single task gathers an unbounded batch.
+A flush is written as arrays of at most ``max_per_array`` records, so that no
+single task gathers an unbounded batch.
 """
 
 from __future__ import annotations
