@@ -37,8 +37,9 @@ def build_session(master: str = "local[*]", app_name: str = "tickvault",
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session settings the jobs rely on (UTC, adaptive execution)."""
+    """Pin the session settings the jobs rely on: UTC, adaptive execution, and repeated names in nested JSON objects."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark
