@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 
 import pytest
 import xxhash
@@ -245,6 +246,13 @@ def test_segments_are_the_maximal_ones():
         _, _, a, b = best
         return plain(scores, low, a) + [(a, b - 1)] + plain(scores, b, high)
 
+    times = []
+    for n in (20_000, 40_000):  # falling starts and falling ends: no segment joins another
+        started = time.process_time()
+        assert len(toxicity.segments([(2 * i, 1.0 - i / 1e6) for i in range(n)], -0.5)) >= 1
+        assert len(toxicity.segments([(10 * i, 1.0) for i in range(n)], -0.7)) == n
+        times.append(time.process_time() - started)
+    assert times[1] < 3 * times[0] + 0.1
     for _ in range(200):
         line = [round(rng.uniform(0.5, 3), 3) if rng.random() < 0.3 else -0.7 for _ in range(rng.randint(0, 25))]
         got = toxicity.segments([(i, s) for i, s in enumerate(line) if s > 0], -0.7)
@@ -324,23 +332,48 @@ def test_secrets_of_made_up_credentials(spark, tmp_path):
     assert got[100].spans == "format:4:36" and got[105].spans == ""
 
 
+def test_unlabelled_credentials_of_a_labelled_format_are_found(spark):
+    """Recall on made-up credentials that stand without a name, and on made-up ordinary tokens."""
+    rng = random.Random(11)
+    mixed = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    draw = lambda: "".join(rng.choice(mixed) for _ in range(24))
+    path = lambda: sentence(rng, 4).replace(" ", rng.choice("-/_"))
+    made = [(i, f"token={draw()} {path()}") for i in range(300)] + [(1000 + i, f"{draw()} {path()}") for i in range(100)]
+    got = secrets.find_secrets(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    learned = {r.doc_id: [s.start for s in r.learned] for r in got}
+    assert sum(0 in learned[1000 + i] for i in range(100)) >= 90
+    assert sum(25 in learned[1000 + i] for i in range(100)) + sum(bool(learned[i]) for i in range(300)) <= 4
+
+
+def test_long_tokens_are_scored_whole():
+    token = "k" * 100 + "2024"
+    assert secrets.candidates(f"a {token} b", []) == [(2, token)]
+    taken = [(0, 40, 0, ""), (5, 10, 1, ""), (60, 70, 0, "")]
+    text = "".join("x" if i % 20 else " " for i in range(100))
+    plain = [(m.start(), m[0]) for m in re.finditer("x{16,}", text) if not any(a < m.end() and m.start() < b for a, b, *_ in taken)]
+    assert secrets.candidates(text, taken) == plain and len(plain) == 2
+
+
 def test_archives_round_trip(spark, tmp_path):
     rng = random.Random(9)
     body = "<p>é\r\n\r\nWARC/1.1\r\n" + sentence(rng, 300)
     made = [(i, f"http://www.h{i % 5}.org/p?q={i % 3}", sentence(rng, rng.randint(1, 400))) for i in range(80)]
     made += [(100 + i, "https://h1.org/a b", body) for i in range(20)] + [(130, None, None), (131, "x", ""), (132, "x", "short"),
-                                                                          (133, "x", "short"), (None, "x", body)]
+                                                                          (133, "x", "short"), (None, "x", body),
+             (2**40, "http://[abc/", "y"), (-2**63, "http://]", "y"), (2**63 - 1, "//", "z" * 2000), (2**63 - 1, "//", "z" * 2000)]
     spark.createDataFrame(made, "page_id long, url string, html string").repartition(4).write.parquet(str(tmp_path / "pages.parquet"))
     got = warc.archive_pages(spark, str(tmp_path)).collect()
     most = {}
     for i, _, html in made:
-        most[html or ""] = max(most.get(html or "", -1), -1 if i is None else i)
+        most[html or ""] = max(most.get(html or "", -2**64), -2**64 if i is None else i)
+    repeated = 0  # of two equal rows with the largest id, one is stored
     want = []
     for i, _, html in made:
         data = (html or "").encode()
-        other = most[html or ""] if len(data) >= 1000 and i != most[html or ""] else None
+        repeated += i == 2**63 - 1
+        other = most[html or ""] if len(data) >= 1000 and (i != most[html or ""] or repeated == 2) else None
         want.append((str(i), len(data), hashlib.sha1(data).hexdigest(), "response" if other is None else "revisit", other))
-    assert sorted((str(r.page_id), *r[1:5]) for r in got) == sorted(want)
+    assert sorted(((str(r.page_id), *r[1:5]) for r in got), key=str) == sorted(want, key=str)
     order = [(r.url_key, r.captured_at, r.archive, r.record_offset) for r in got]
     assert order == sorted(order)
 

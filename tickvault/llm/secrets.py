@@ -30,8 +30,10 @@ PATTERNS = (
 #: The same matches, without stopping at each short run of a-f.
 _HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 LEARNED = "format"
-#: Tokens that the automaton scores: as long as a key, with a digit in them.
-_CANDIDATE = re.compile(r"(?=[A-Za-z+/_=-]{0,60}[0-9])[A-Za-z0-9+/_=-]{16,}")
+#: Tokens that the automaton scores: as long as a key.
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Characters of a value that the automata are inferred from.
+FIT_CHARS = 200
 #: Values and ordinary tokens that the automata are inferred from, at most (the lowest hashes).
 FIT_VALUES = 5_000
 #: Confidence of the test that keeps two states apart, and least log-odds per character of a credential.
@@ -50,9 +52,15 @@ def base_spans(text: str) -> list[tuple[int, int, int, str]]:
 
 
 def candidates(text: str, taken: list[tuple[int, int, int, str]]) -> list[tuple[int, str]]:
-    """(start, token) of long tokens that no fixed pattern touches."""
-    return [(m.start(), m[0]) for m in _CANDIDATE.finditer(text)
-            if not any(a < m.end() and m.start() < b for a, b, _, _ in taken)]
+    """(start, token) of long tokens that no fixed pattern touches; ``taken`` is sorted by start."""
+    found, i, reached = [], 0, 0  # reached: the furthest end of the spans that start before the token's end
+    for m in _CANDIDATE.finditer(text):
+        while i < len(taken) and taken[i][0] < m.end():
+            reached = max(reached, taken[i][1])
+            i += 1
+        if reached <= m.start():
+            found.append((m.start(), m[0]))
+    return found
 
 
 def shape(value: str) -> str:
@@ -141,7 +149,7 @@ def _scan(batch: pa.RecordBatch) -> dict:
 
 def _lowest(values: DataFrame) -> list[str]:
     """Up to ``FIT_VALUES`` distinct values, always the same ones for the same table."""
-    rows = values.distinct().orderBy(F.xxhash64("value"), "value").limit(FIT_VALUES).collect()
+    rows = values.select(F.substring("value", 1, FIT_CHARS).alias("value")).distinct().orderBy(F.xxhash64("value"), "value").limit(FIT_VALUES).collect()
     return [r["value"] for r in rows]
 
 
@@ -158,7 +166,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         "others array<struct<start: int, value: string>>"), "secret-scan")
     credentials = _lowest(found.select(F.explode("base.value").alias("value")))
     ordinary = _lowest(found.select(F.explode("others.value").alias("value")))
-    secret, other = Automaton(credentials), Automaton(ordinary)
+    secret = Automaton(credentials)
+    # an unlabelled credential among the ordinary tokens would teach the second automaton its format
+    usual = sorted(map(secret.log_likelihood, credentials))[len(credentials) // 10:][:1]
+    other = Automaton([t for t in ordinary if not usual or secret.log_likelihood(t) < usual[0]])
     known = bool(credentials)
 
     def score(batch: pa.RecordBatch) -> dict:

@@ -60,9 +60,11 @@ def segments(scores: list[tuple[int, float]], other: float) -> list[tuple[int, i
 
     ``scores`` has the positions and scores of the words that score above zero;
     every word between them scores ``other``, which is not above zero.  One
-    pass keeps the disjoint segments that no longer one outscores.
+    pass keeps the disjoint segments that no longer one outscores.  Each knows
+    the nearest earlier one with a lower sum before it, so a search skips all
+    between, and the time grows with the number of scores.
     """
-    kept: list[tuple[int, int, float, float]] = []  # first, last, sum before, sum up to the last
+    kept: list[tuple[int, int, float, float, int]] = []  # first, last, sum before, sum up to the last, nearest lower one
     total, at = 0.0, 0
     for position, score in scores:
         before = total + other * (position - at)
@@ -71,13 +73,13 @@ def segments(scores: list[tuple[int, float]], other: float) -> list[tuple[int, i
         while True:
             j = len(kept) - 1
             while j >= 0 and kept[j][2] >= start:
-                j -= 1
+                j = kept[j][4]
             if j < 0 or kept[j][3] >= total:
-                kept.append((first, position, start, total))
+                kept.append((first, position, start, total, j))
                 break
             first, start = kept[j][0], kept[j][2]
             del kept[j:]
-    return [(first, last, upto - start) for first, last, start, upto in kept]
+    return [(first, last, upto - start) for first, last, start, upto, _ in kept]
 
 
 class Scorer:

@@ -11,17 +11,19 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import itertools
 import re
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from urllib.parse import urlsplit
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm.common import saved
+from tickvault.llm.common import numbered, saved, sized
 from tickvault.session import fresh_dir, ship_package
 from tickvault.sources.tables import read_table
 
@@ -31,6 +33,8 @@ LEAST_SHARED_BYTES = 1000
 ARCHIVE_CHARS = 16_000_000
 #: Captures in a range of the merged index, on average.
 RANGE_CAPTURES = 200_000
+#: Captures of a run that are read together.
+PIECE_CAPTURES = 1_000
 _END = "\r\n\r\n"
 CAPTURE = ("url_key string, captured_at timestamp, page_id long, payload_bytes long, payload_digest string, "
            "record_type string, refers_to long, archive string, record_offset long")
@@ -41,8 +45,15 @@ _ARROW = pa.schema([
 
 
 def url_key(url: str | None) -> str:
-    """The URL with its host's labels reversed, so that a site's pages sort together; null has none."""
-    parts = urlsplit((url or "").strip().lower())
+    """The URL with its host's labels reversed, so that a site's pages sort together; null has none.
+
+    Text that is not a URL is its own key.
+    """
+    text = (url or "").strip().lower()
+    try:
+        parts = urlsplit(text)
+    except ValueError:
+        return text
     host = ",".join(reversed((parts.hostname or "").removeprefix("www.").split(".")))
     return f"{host}){parts.path or '/'}" + (f"?{parts.query}" if parts.query else "")
 
@@ -92,16 +103,20 @@ def write_archives(pages: DataFrame, path: str) -> None:
     """Write page_id, url, captured_at and payload rows as WARC files below ``path``.
 
     Of equal payloads of ``LEAST_SHARED_BYTES`` or more, the page with the
-    largest id is stored and the others refer to it.  Null payloads are empty.
+    largest id is stored and the others refer to it; of repeated rows with that
+    id, the last one in the table.  Null payloads are empty.  Pages without an id
+    cannot be referred to, so payloads that only they have are all stored.
     """
     ship_package(pages.sparkSession)
     text = F.coalesce("payload", F.lit(""))
-    pages = pages.withColumns({"payload_bytes": F.octet_length(text).cast("long"), "payload_digest": F.sha1(text.cast("binary"))})
+    pages = numbered(pages.select("page_id", "url", "captured_at", "payload")).select("_row", "doc.*").withColumns(
+        {"payload_bytes": F.octet_length(text).cast("long"), "payload_digest": F.sha1(text.cast("binary"))})
     shared = (pages.where(F.col("payload_bytes") >= LEAST_SHARED_BYTES).groupBy("payload_digest")
-              .agg(F.max("page_id").alias("stored"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    other = ~F.col("page_id").eqNullSafe(F.col("stored"))
-    rows = (pages.join(saved(shared, "shared-payloads"), "payload_digest", "left")
-            .withColumn("refers_to", F.when(other, F.col("stored"))).drop("stored")
+              .agg(F.max(F.struct("page_id", "_row")).alias("stored"), F.count("*").alias("n")).where("n > 1"))
+    shared = saved(shared.select("payload_digest", F.col("stored.page_id").alias("stored"), F.col("stored._row").alias("stored_row")),
+                   "shared-payloads")
+    rows = (pages.join(sized(shared), "payload_digest", "left")
+            .withColumn("refers_to", F.when(F.col("_row") != F.col("stored_row"), F.col("stored"))).drop("_row", "stored", "stored_row")
             .withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload"))))
     # the writer ends its one row per file with the blank lines that close a record
     (rows.mapInArrow(_archives, "value string").write.option("lineSep", _END).option("maxRecordsPerFile", 1)
@@ -166,14 +181,25 @@ class LoserTree:
             self.winner = run
 
 
+def _in_pieces(run: list[pa.RecordBatch]) -> Iterator[dict]:
+    """The captures of a run; only one piece at a time leaves the column format."""
+    for batch in run:
+        for i in range(0, batch.num_rows, PIECE_CAPTURES):
+            yield from batch.slice(i, PIECE_CAPTURES).to_pylist()
+
+
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    runs: dict[str, list[dict]] = {}
+    """Merge the runs of a range, which follow each other in the input."""
+    runs: dict[str, list[pa.RecordBatch]] = {}
     for batch in batches:
-        for capture in batch.to_pylist():
-            runs.setdefault(capture["archive"], []).append(capture)
-    merged = list(LoserTree([iter(r) for r in runs.values()]))
-    for i in range(0, len(merged), 10_000):
-        yield pa.RecordBatch.from_pylist(merged[i:i + 10_000], schema=_ARROW)
+        names = batch["archive"].to_numpy(zero_copy_only=False)
+        edges = [0, *(np.flatnonzero(names[1:] != names[:-1]) + 1), len(names)]
+        for a, b in zip(edges, edges[1:]):
+            if b > a:
+                runs.setdefault(names[a], []).append(batch.slice(a, b - a))
+    merged = iter(LoserTree([_in_pieces(r) for r in runs.values()]))
+    while piece := list(itertools.islice(merged, PIECE_CAPTURES)):
+        yield pa.RecordBatch.from_pylist(piece, schema=_ARROW)
 
 
 def capture_history(spark: SparkSession, path: str) -> DataFrame:
@@ -194,11 +220,11 @@ def capture_history(spark: SparkSession, path: str) -> DataFrame:
 def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write every page into web archives and list the captures that reading them back gives.
 
-    Pages have no fetch time, so their ids stand for seconds.
+    Pages have no fetch time, so their ids stand for seconds, in turns of 2^32.
     """
     pages = read_table(spark, base_dir, "pages")
     path = fresh_dir(spark, "archives")
-    write_archives(pages.select("page_id", "url", F.timestamp_seconds(F.coalesce("page_id", F.lit(0))).alias("captured_at"),
+    write_archives(pages.select("page_id", "url", F.timestamp_seconds(F.pmod(F.coalesce("page_id", F.lit(0)), F.lit(1 << 32))).alias("captured_at"),
                                 F.col("html").alias("payload")), path)
     return capture_history(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "archive",
