@@ -1,4 +1,4 @@
-"""First-table extraction from an HTML page (a small per-page helper).
+"""Table extraction from an HTML page (a small per-page helper).
 
 Spark's ``xpath`` needs well-formed XML and listing pages are not (unclosed
 ``<br>``, bare ``&amp;``), so the standard library's tolerant HTML parser is
@@ -18,9 +18,12 @@ def clean_cell(text: str) -> str:
     return _SPACE.sub(" ", text).strip()
 
 
-class _FirstTable(HTMLParser):
-    def __init__(self) -> None:
+class _Table(HTMLParser):
+    """Reads one of a page's tables; ``skipped`` tables stand before it."""
+
+    def __init__(self, skipped: int) -> None:
         super().__init__(convert_charrefs=True)
+        self.skipped = skipped
         self.depth = 0
         self.started = False
         self.done = False
@@ -73,7 +76,10 @@ class _FirstTable(HTMLParser):
             self.depth -= 1
             if self.depth <= 0:
                 self._close_row()
-                self.done = True
+                self.done = self.skipped == 0
+                if not self.done:
+                    self.skipped -= 1
+                    self.depth, self.started, self.rows = 0, False, []
             return
         if self.depth != 1:
             return
@@ -87,21 +93,21 @@ class _FirstTable(HTMLParser):
             self._cell.append(data)
 
 
-def first_table_rows(html: str | None) -> list[list[str]]:
-    """Rows of cell texts of the page's first ``<table>`` (header row first); [] without a table."""
+def table_rows(html: str | None, number: int = 0) -> list[list[str]]:
+    """Rows of cell texts of one ``<table>`` of the page (header row first); [] without such a table."""
     if not html:
         return []
-    parser = _FirstTable()
+    parser = _Table(number)
     parser.feed(html)
     parser.close()
     if not parser.done:
         parser._close_row()
-    return parser.rows if parser.started else []
+    return parser.rows if parser.started and not parser.skipped else []
 
 
-def table_records(html: str | None) -> list[tuple[int, dict[str, str]]]:
-    """(pos, {header: cell}) for every data row of the first table."""
-    rows = first_table_rows(html)
+def table_records(html: str | None, number: int = 0) -> list[tuple[int, dict[str, str]]]:
+    """(pos, {header: cell}) for every data row of one table, the first by default."""
+    rows = table_rows(html, number)
     if not rows:
         return []
     header = rows[0]

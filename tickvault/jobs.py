@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.operators import bars, history, provider, records, topic_stats, universe
+from tickvault.operators import bars, history, membership, prices, provider, records, topic_stats, universe
 from tickvault.plans import archive as archive_plan
 from tickvault.plans import backfill as backfill_plan
 from tickvault.plans import publish as publish_plan
@@ -446,6 +446,53 @@ def archive_by_bar_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return archive_plan.archive_by_bar_time(spark, _topic(spark, base_dir))
 
 
+# --- prices and members -----------------------------------------------------------------
+
+def daily_price_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row of prices per symbol and UTC day, from saved history where there is any, else from the archive."""
+    return prices.daily_prices(_history(spark, base_dir), dedupe_bars(spark, base_dir))
+
+
+def point_in_time_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each bar with the time span in which it was the known one."""
+    return prices.known_versions(_typed(spark, base_dir))
+
+
+def stray_bars(spark: SparkSession, base_dir: str, tolerance: float = 0.2) -> DataFrame:
+    """Archived bars whose close lies far from the bars around it."""
+    return prices.stray_bars(dedupe_bars(spark, base_dir), tolerance)
+
+
+def sector_daily_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean daily return of each sector of the listed universe."""
+    return prices.sector_returns(membership.sectors(_pages(spark, base_dir)), dedupe_bars(spark, base_dir))
+
+
+def membership_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who belonged to which member list from when to when."""
+    prepare(spark)
+    return membership.membership_spans(read_table(spark, base_dir, "listing_snapshots"))
+
+
+def bars_by_listing_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bars of each added or removed member before and after the change."""
+    changes = membership.listing_changes(_pages(spark, base_dir), read_table(spark, base_dir, "listing_snapshots"))
+    return membership.bars_around(changes, _typed(spark, base_dir))
+
+
+def refetch_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Provider requests that would fill the market days which listed symbols lack."""
+    return membership.refetch_plan(universe.listed_symbols(_pages(spark, base_dir)), _typed(spark, base_dir))
+
+
+def index_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily level of each member list as an equally weighted index of its members at the time."""
+    archive = dedupe_bars(spark, base_dir)
+    clean = archive.join(prices.stray_bars(archive).select("symbol", "bar_ts"), ["symbol", "bar_ts"], "left_anti")
+    returns = prices.daily_returns(prices.daily_prices(_history(spark, base_dir), clean).where("close > 0"))
+    return prices.index_levels(returns, membership_history(spark, base_dir))
+
+
 # --- monitoring ---------------------------------------------------------------------
 
 def offset_gaps(spark: SparkSession, base_dir: str) -> DataFrame:

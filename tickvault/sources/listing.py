@@ -18,13 +18,13 @@ from tickvault.session import ship_package
 ROWS_SCHEMA = "page_id bigint, pos bigint, cells map<string,string>"
 
 
-def _explode_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _explode_pages(batches: Iterator[pd.DataFrame], table: int) -> Iterator[pd.DataFrame]:
     from tickvault.functions.html_table import table_records
 
     for batch in batches:
         page_ids, positions, cells = [], [], []
         for page_id, html in zip(batch["page_id"], batch["html"]):
-            for pos, mapping in table_records(html):
+            for pos, mapping in table_records(html, table):
                 page_ids.append(page_id)
                 positions.append(pos)
                 cells.append(mapping)
@@ -33,10 +33,13 @@ def _explode_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "cells": cells})
 
 
-def constituents_table(pages: DataFrame) -> DataFrame:
-    """One row per data row of each page's first table: (page_id, pos, header -> cell)."""
+def constituents_table(pages: DataFrame, table: int = 0) -> DataFrame:
+    """One row per data row of each page's first table: (page_id, pos, header -> cell).
+
+    ``table`` 1 reads the second table instead, which lists recent changes.
+    """
     ship_package(pages.sparkSession)
-    return pages.select("page_id", "html").mapInPandas(_explode_pages, ROWS_SCHEMA)
+    return pages.select("page_id", "html").mapInPandas(lambda batches: _explode_pages(batches, table), ROWS_SCHEMA)
 
 
 def symbol_cells(pages: DataFrame) -> DataFrame:

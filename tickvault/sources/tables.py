@@ -9,6 +9,7 @@ from tickvault.session import join_path
 TABLES = (
     "quote_topic",
     "listing_pages",
+    "listing_snapshots",
     "watchlist",
     "ledger_lines",
     "chart_responses",
