@@ -386,3 +386,25 @@ def test_empty_tables(spark, empty, tmp_path):
         assert found.count() == 0
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
     assert warc.archive_pages(spark, str(tmp_path)).count() == 0
+
+
+def test_pipeline_stages(spark, docs, tmp_path):
+    """Every stage keeps clean documents and all columns; copies, near copies and toxic documents go."""
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    rng = random.Random(12)
+    made = [(i, sentence(rng, 60) + " grobnik grobnik grobnik" * (i % 6 == 0), "ab"[i % 2]) for i in range(600)]
+    long = sentence(rng, 300).split(" ")
+    made += [(1000, " ".join(long), "a"), (1001, "  ".join(long), "b"), (1002, " ".join(long[:-1] + ["else"]), "b"), (1003, None, None)]
+    spark.createDataFrame(made, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, int(i % 6 == 0)) for i in range(600)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    frame = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    ids = lambda df: sorted(r.doc_id for r in df.select("doc_id").collect())
+    clean = [i for i in range(600) if i % 6]
+    expected = {"toxicity": clean + [1000, 1001, 1002, 1003], "exact dedup": clean + [1000, 1002, 1003], "near dedup": clean + [1000, 1003]}
+    for n, (name, stage) in enumerate(corpus_pipeline.STAGES):
+        out = stage(spark, frame, str(tmp_path))
+        out.write.parquet(str(tmp_path / f"stage-{n}"))
+        columns, frame = frame.columns, spark.read.parquet(str(tmp_path / f"stage-{n}"))
+        if name in expected:
+            assert frame.columns == columns and ids(frame) == expected[name], name
+    assert frame.where("text is not null and piece_ids is null").isEmpty() and not frame.isEmpty()

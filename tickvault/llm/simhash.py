@@ -119,8 +119,8 @@ def _fingerprints(batch: pa.RecordBatch) -> dict:
     return {"_row": batch["_row"], "doc_id": batch["doc_id"], "print": prints.view(np.int64)}
 
 
-def close_links(prints: DataFrame) -> DataFrame:
-    """Links (a, b) that join all distinct fingerprints (``print``) of a component.
+def _links(prints: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """First links (a, b) of distinct fingerprints (``print``), the components they give, and links between those.
 
     Fingerprints that share a key form a bucket.  Each is compared with the
     bucket's lowest and highest member.  Members that this has not joined to
@@ -151,7 +151,22 @@ def close_links(prints: DataFrame) -> DataFrame:
     rooted = saved(rooted, "rooted-members")
     apart = rooted.where("root <> low_root").select("key", F.col("print").alias("a"), F.col("root").alias("a_root"))
     more = apart.join(rooted, "key").where(F.col("a_root") != F.col("root")).where(close("a", "print"))
-    return links.union(more.select("a", "print"))
+    return links, roots, more.select("a", F.col("print").alias("b"), "a_root", F.col("root").alias("b_root"))
+
+
+def close_links(prints: DataFrame) -> DataFrame:
+    """Links (a, b) that join all distinct fingerprints of a component."""
+    links, _, more = _links(prints)
+    return links.union(more.select("a", "b"))
+
+
+def components_of_prints(prints: DataFrame) -> DataFrame:
+    """(node, root) of all fingerprints that are linked to another one."""
+    _, first, more = _links(prints)
+    joined = components(more.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")).distinct()).toDF("root", "last")
+    # a fingerprint without a first link stands for itself
+    return first.join(joined, "root", "full_outer").select(
+        F.coalesce("node", "root").alias("node"), F.coalesce("last", "root").alias("root"))
 
 
 def near_groups(docs: DataFrame) -> DataFrame:
@@ -169,7 +184,7 @@ def grouped(rows: DataFrame) -> DataFrame:
     rows = saved(map_batches(rows, _fingerprints, "_row long, doc_id long, print long"), "fingerprints")
     best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
     distinct = saved(rows.groupBy("print").agg(best.alias("best")), "distinct-prints")
-    roots = saved(components(close_links(distinct.select("print"))), "roots")
+    roots = saved(components_of_prints(distinct.select("print")), "roots")
     rooted = distinct.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn(
         "root", F.coalesce("root", "print"))
     firsts = rooted.groupBy("root").agg(F.min("best").alias("first"))
