@@ -5,6 +5,8 @@ import hashlib
 import itertools
 import random
 
+import numpy as np
+
 from tickvault.llm import line_dedup, substring_dedup
 
 
@@ -39,6 +41,20 @@ def test_repeated_substrings(spark, tmp_path, monkeypatch):
         assert sorted((str(r[0]), *r[1:]) for r in got) == sorted(want)
 
 
+def test_refined_buckets_hold_equal_bytes():
+    rng = random.Random(4)
+    shared = [letters(rng, rng.randint(150, 300)) for _ in range(12)]
+    regions = [(letters(rng, rng.randint(0, 90)) + rng.choice(shared) + letters(rng, rng.randint(0, 90))).encode() for _ in range(150)]
+    regions += [b"", b"short", b"z" * 210, regions[0][:-1], regions[1][1:]]
+    count = collections.Counter(r[i:i + 200] for r in regions for i in range(len(r) - 199))
+    sizes = np.array([len(r) for r in regions])
+    ends = np.cumsum(sizes)
+    want = [end - size + i for r, size, end in zip(regions, sizes, ends) for i in range(len(r) - 199) if count[r[i:i + 200]] > 1]
+    left = np.repeat(ends, sizes) - np.arange(ends[-1])
+    assert want and substring_dedup.repeated_starts(np.frombuffer(b"".join(regions), np.uint8), left).tolist() == want
+    assert not len(substring_dedup.repeated_starts(np.zeros(0, np.uint8), np.zeros(0, int)))
+
+
 def shingle_set(line):
     return {line[i:i + 5] for i in range(max(1, len(line) - 4))}
 

@@ -1,11 +1,13 @@
 """Remove passages of 200 bytes or more that stand more than once in a corpus.
 
 A suffix array of all texts would sort every byte position.  Here positions
-are put into buckets by their first bytes, and buckets are refined by the
-bucket numbers at later offsets, but only where it matters: every 200-byte
-string contains an anchor, a position that its own bytes select, so equal
-strings contain equal anchors.  Anchors are compared first by the text around
-them; single positions are only compared where that text is alike but not equal.
+are put into buckets by their first bytes, and a bucket that holds several
+positions is refined by sorting them on the bucket numbers at a later offset.
+The new numbers serve the next refinement, so each one doubles the length that
+is known to be equal.  This only happens where it matters: every 200-byte string
+contains an anchor, a position that its own bytes select, so equal strings
+contain equal anchors, and only text around anchors that stand more than once
+is refined.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ LENGTH = 200
 GRAM = 32
 #: Gram positions in a string of LENGTH bytes.
 SPAN = LENGTH - GRAM + 1
+#: Bytes of the buckets that refinement starts from: as many as one integer holds.
+FIRST_BUCKETS = 8
 #: Regions compared in one task, on average.
 TASK_REGIONS = 20_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -74,7 +78,7 @@ def anchors(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _anchors(batch: pa.RecordBatch) -> dict:
-    out = {name: [] for name in ("_row", "first", "last", "gram", "context")}
+    out = {name: [] for name in ("_row", "place", "gram", "context")}
     for row, text in zip(batch["_row"].to_pylist(), batch["text"].to_pylist()):
         data = np.frombuffer((text or "").encode(), np.uint8)
         if len(data) < LENGTH:
@@ -84,27 +88,49 @@ def _anchors(batch: pa.RecordBatch) -> dict:
         at, first, last = anchors(numbers)
         # the strings from first to last are known by the two outer ones, which touch or overlap
         context = _mixed(whole[first] * _BASE + whole[last]) + (last - first).astype(np.uint64)
-        for name, values in (("_row", np.full(len(at), row)), ("first", first), ("last", last),
+        for name, values in (("_row", np.full(len(at), row)), ("place", first << 8 | last - first),
                              ("gram", numbers[at].view(np.int64)), ("context", context.view(np.int64))):
             out[name].append(values)
     return {name: np.concatenate(values) if values else [] for name, values in out.items()}
 
 
 def _regions(batch: pa.RecordBatch) -> dict:
-    out = {name: [] for name in ("_row", "first", "gram", "known", "bytes")}
+    out = {name: [] for name in ("_row", "first", "gram", "bytes")}
     for row, text, ranges in zip(batch["_row"].to_pylist(), batch["text"].to_pylist(), batch["ranges"].to_pylist()):
         data = text.encode()
         for r in ranges:
-            for name, value in (("_row", row), ("first", r["first"]), ("gram", r["gram"]), ("known", r["known"]),
+            for name, value in (("_row", row), ("first", r["first"]), ("gram", r["gram"]),
                                 ("bytes", data[r["first"]:r["last"] + LENGTH])):
                 out[name].append(value)
     return out
 
 
-def _string_numbers(regions: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket numbers of all strings in the regions, and the number of strings in each."""
-    found = [strings(grams(np.frombuffer(r, np.uint8))) for r in regions]
-    return np.concatenate(found), np.array([len(f) for f in found])
+def repeated_starts(data: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Positions whose ``LENGTH`` bytes stand more than once in ``data``, by refining buckets.
+
+    ``left`` says how many bytes follow from each position in its own text; no
+    string reaches beyond them.  Bucket numbers are equal just where the bytes are.
+    """
+    padded = np.concatenate([data, np.zeros(FIRST_BUCKETS, np.uint8)])
+    keys = np.lib.stride_tricks.sliding_window_view(padded, FIRST_BUCKETS)[:len(data)].copy().view(np.uint64).ravel()
+    numbers, used, size = np.zeros(len(data), np.uint64), 0, FIRST_BUCKETS
+    open_ = np.flatnonzero(left >= size)
+    keys = keys[open_]
+    while True:
+        order = np.argsort(keys)
+        ordered = keys[order]
+        new = np.r_[True, ordered[1:] != ordered[:-1]][:len(ordered)]
+        members = open_[order]
+        numbers[members] = np.cumsum(new) + used
+        used += len(members)
+        # a bucket with one member keeps its number and is never sorted again
+        open_ = np.sort(members[~(new & np.r_[new[1:], True][:len(new)])])
+        if size == LENGTH:
+            return open_
+        step = min(size, LENGTH - size)
+        size += step
+        open_ = open_[left[open_] >= size]
+        keys = (numbers[open_] << np.uint64(32)) | numbers[open_ + step]
 
 
 def _repeats(batches):
@@ -113,56 +139,56 @@ def _repeats(batches):
     if not batches:
         return
     table = pa.Table.from_batches(batches)
-    numbers, counts = _string_numbers(table["bytes"].to_pylist())
-    order = np.argsort(numbers, kind="stable")
-    same = numbers[order[1:]] == numbers[order[:-1]]
-    again = np.zeros(len(numbers), bool)
-    again[order[1:][same]] = again[order[:-1][same]] = True
-    owner = np.repeat(np.arange(len(counts)), counts)[again]
-    if len(owner):
-        start = np.flatnonzero(again) - (np.cumsum(counts) - counts)[owner]
+    regions = table["bytes"].to_pylist()
+    sizes = np.array([len(r) for r in regions])
+    ends = np.cumsum(sizes)
+    starts = repeated_starts(np.frombuffer(b"".join(regions), np.uint8), np.repeat(ends, sizes) - np.arange(ends[-1]))
+    if len(starts):
+        owner = np.searchsorted(ends, starts, side="right")
         edge = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
-        own, low, high = owner[edge], start[edge], start[np.r_[edge[1:], len(owner)] - 1]
-        first = table["first"].to_numpy()[own]
+        own, low, high = owner[edge], starts[edge], starts[np.r_[edge[1:], len(owner)] - 1]
+        first = table["first"].to_numpy()[own] - (ends - sizes)[own]
         yield pa.RecordBatch.from_arrays(
             [pa.array(table["_row"].to_numpy()[own]), pa.array(first + low), pa.array(first + high + LENGTH)],
             names=["_row", "start", "stop"])
 
 
 def _exploded(batch: pa.RecordBatch) -> dict:
-    numbers, counts = _string_numbers(batch["bytes"].to_pylist())
-    offset = np.arange(len(numbers)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return {"string": numbers.view(np.int64), "_row": np.repeat(batch["_row"].to_numpy(), counts),
-            "start": np.repeat(batch["first"].to_numpy(), counts) + offset}
+    found = [strings(grams(np.frombuffer(r, np.uint8))) for r in batch["bytes"].to_pylist()]
+    counts = np.array([len(f) for f in found])
+    offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return {"gram": np.repeat(batch["gram"].to_numpy(), counts), "string": np.concatenate(found).view(np.int64),
+            "_row": np.repeat(batch["_row"].to_numpy(), counts), "start": np.repeat(batch["first"].to_numpy(), counts) + offset}
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(_row, start, stop) in bytes: together they cover every repeated string of a numbered table's texts.
 
-    Anchors with the same text around them repeat as a whole.  Anchors that only
-    share their gram are compared string by string: one region of each text
-    goes to the task that its gram belongs to.  Grams with more texts than
-    ``TASK_REGIONS`` are spread by string instead.  All strings of an anchor
-    contain it, so the repeated ones cover one span.
+    Anchors with the same text around them repeat as a whole; gram and text
+    around it must both have equal numbers.  Anchors that only share their gram
+    are compared string by string, on the bytes: one region of each text goes to
+    the task that refines the gram's bucket.  Grams with more texts than
+    ``TASK_REGIONS`` are spread by the numbers of their strings instead.  All
+    strings of an anchor contain it, so the repeated ones cover one span.
     """
     texts = docs.select("_row", "text")
-    found = saved(map_batches(texts, _anchors, "_row long, first long, last long, gram long, context long"), "anchors")
-    contexts = found.groupBy("context").agg(F.count("*").alias("n"), F.min(F.struct("_row", "first", "last", "gram")).alias("at"))
-    contexts = saved(contexts.select("context", "n", "at.*"), "anchor-texts")
-    spans = found.join(contexts.where("n > 1").select("context"), "context").select(
-        "_row", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("stop"))
+    first, last = F.shiftright("place", 8), F.shiftright("place", 8) + F.col("place").bitwiseAND(255)
+    found = saved(map_batches(texts, _anchors, "_row long, place long, gram long, context long"), "anchors")
+    contexts = found.groupBy("gram", "context").agg(F.count("*").alias("n"), F.min(F.struct("_row", "place")).alias("at"))
+    contexts = saved(contexts.select("gram", "context", "n", "at.*"), "anchor-texts")
+    spans = found.join(contexts.where("n > 1").select("gram", "context"), ["gram", "context"]).select(
+        "_row", first.alias("start"), (last + LENGTH).alias("stop"))
     alike = saved(contexts.groupBy("gram").agg(F.count("*").alias("texts")).where("texts > 1"), "alike-grams")
     ranges = (contexts.join(alike, "gram").groupBy("_row")
-              .agg(F.collect_list(F.struct("first", "last", "gram", (F.col("n") > 1).alias("known"))).alias("ranges")))
-    regions = saved(map_batches(texts.join(ranges, "_row"), _regions,
-                                "_row long, first long, gram long, known boolean, bytes binary"), "regions")
+              .agg(F.collect_list(F.struct(first.alias("first"), last.alias("last"), "gram")).alias("ranges")))
+    regions = saved(map_batches(texts.join(ranges, "_row"), _regions, "_row long, first long, gram long, bytes binary"), "regions")
     crowded = alike.where(F.col("texts") > TASK_REGIONS).select("gram")
     tasks = regions.count() // TASK_REGIONS + 1
     few = (regions.join(crowded, "gram", "left_anti").repartition(tasks, "gram")
            .mapInArrow(_repeats, "_row long, start long, stop long"))
-    many = map_batches(regions.join(crowded, "gram", "left_semi"), _exploded, "string long, _row long, start long")
-    twice = many.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    many = many.join(twice, "string").select("_row", "start", (F.col("start") + LENGTH).alias("stop"))
+    many = map_batches(regions.join(crowded, "gram", "left_semi"), _exploded, "gram long, string long, _row long, start long")
+    twice = many.groupBy("gram", "string").agg(F.count("*").alias("n")).where("n > 1").select("gram", "string")
+    many = many.join(twice, ["gram", "string"]).select("_row", "start", (F.col("start") + LENGTH).alias("stop"))
     return spans.union(few).union(many)
 
 
