@@ -6,6 +6,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from tickvault.llm import line_dedup, substring_dedup
 
@@ -55,6 +56,19 @@ def test_refined_buckets_hold_equal_bytes():
     assert not len(substring_dedup.repeated_starts(np.zeros(0, np.uint8), np.zeros(0, int)))
 
 
+def test_buckets_refined_apart_or_together_give_the_same_spans(monkeypatch):
+    rng = random.Random(5)
+    shared = [letters(rng, 230) for _ in range(10)]
+    rows = [(i, i * 3, g, (letters(rng, i % 50) + shared[g] + letters(rng, i % 7)).encode()) for i, g in enumerate(rng.choices(range(9), k=80))]
+    rows.append((80, 5, 9, shared[9].encode()))
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["_row", "first", "gram", "bytes"])
+    found = []
+    for together in (1, 3_000, 1 << 20):
+        monkeypatch.setattr(substring_dedup, "REFINED_BYTES", together)
+        found.append(sorted(tuple(r.values()) for b in substring_dedup._repeats([batch]) for r in b.to_pylist()))
+    assert found[0] == found[1] == found[2] and {r[0] for r in found[0]} == set(range(80))
+
+
 def shingle_set(line):
     return {line[i:i + 5] for i in range(max(1, len(line) - 4))}
 

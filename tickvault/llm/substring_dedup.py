@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ SPAN = LENGTH - GRAM + 1
 FIRST_BUCKETS = 8
 #: Regions compared in one task, on average.
 TASK_REGIONS = 20_000
+#: Bytes of regions that are refined together; a larger bucket goes alone.
+REFINED_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -113,15 +116,15 @@ def repeated_starts(data: np.ndarray, left: np.ndarray) -> np.ndarray:
     """
     padded = np.concatenate([data, np.zeros(FIRST_BUCKETS, np.uint8)])
     keys = np.lib.stride_tricks.sliding_window_view(padded, FIRST_BUCKETS)[:len(data)].copy().view(np.uint64).ravel()
-    numbers, used, size = np.zeros(len(data), np.uint64), 0, FIRST_BUCKETS
-    open_ = np.flatnonzero(left >= size)
+    numbers, used, size = np.zeros(len(data), np.uint32), 0, FIRST_BUCKETS
+    open_ = np.flatnonzero(left >= size).astype(np.int32)
     keys = keys[open_]
     while True:
         order = np.argsort(keys)
-        ordered = keys[order]
-        new = np.r_[True, ordered[1:] != ordered[:-1]][:len(ordered)]
-        members = open_[order]
-        numbers[members] = np.cumsum(new) + used
+        keys, members = keys[order], open_[order]
+        del order
+        new = np.r_[True, keys[1:] != keys[:-1]][:len(keys)]
+        numbers[members] = np.cumsum(new, dtype=np.uint32) + np.uint32(used)
         used += len(members)
         # a bucket with one member keeps its number and is never sorted again
         open_ = np.sort(members[~(new & np.r_[new[1:], True][:len(new)])])
@@ -130,26 +133,36 @@ def repeated_starts(data: np.ndarray, left: np.ndarray) -> np.ndarray:
         step = min(size, LENGTH - size)
         size += step
         open_ = open_[left[open_] >= size]
-        keys = (numbers[open_] << np.uint64(32)) | numbers[open_ + step]
+        keys = (numbers[open_].astype(np.uint64) << np.uint64(32)) | numbers[open_ + step]
 
 
 def _repeats(batches):
-    """Per region the outermost strings that stand in it and once more in the task's regions."""
+    """Per region the outermost strings that stand in it and once more in the regions of its gram."""
     batches = [b for b in batches if b.num_rows]
     if not batches:
         return
-    table = pa.Table.from_batches(batches)
-    regions = table["bytes"].to_pylist()
-    sizes = np.array([len(r) for r in regions])
-    ends = np.cumsum(sizes)
-    starts = repeated_starts(np.frombuffer(b"".join(regions), np.uint8), np.repeat(ends, sizes) - np.arange(ends[-1]))
+    table = pa.Table.from_batches(batches).sort_by("gram")
+    gram, sizes = table["gram"].to_numpy(), pc.binary_length(table["bytes"]).to_numpy()
+    edges = [*np.flatnonzero(gram[1:] != gram[:-1]) + 1, len(gram)]
+    total, begin = np.r_[0, np.cumsum(sizes, dtype=np.int64)], 0
+    for edge, following in zip(edges, [*edges[1:], None]):
+        if following is None or total[following] - total[begin] > REFINED_BYTES:
+            yield from _repeats_among(table.slice(begin, edge - begin), sizes[begin:edge])
+            begin = edge
+
+
+def _repeats_among(regions: pa.Table, sizes: np.ndarray):
+    ends = np.cumsum(sizes, dtype=np.int32)
+    left = np.repeat(ends, sizes)
+    left -= np.arange(len(left), dtype=np.int32)
+    starts = repeated_starts(np.frombuffer(b"".join(regions["bytes"].to_pylist()), np.uint8), left).astype(np.int64)
     if len(starts):
         owner = np.searchsorted(ends, starts, side="right")
         edge = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
         own, low, high = owner[edge], starts[edge], starts[np.r_[edge[1:], len(owner)] - 1]
-        first = table["first"].to_numpy()[own] - (ends - sizes)[own]
+        first = regions["first"].to_numpy()[own] - (ends - sizes)[own]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(table["_row"].to_numpy()[own]), pa.array(first + low), pa.array(first + high + LENGTH)],
+            [pa.array(regions["_row"].to_numpy()[own]), pa.array(first + low), pa.array(first + high + LENGTH)],
             names=["_row", "start", "stop"])
 
 
