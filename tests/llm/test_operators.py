@@ -345,13 +345,25 @@ def test_unlabelled_credentials_of_a_labelled_format_are_found(spark):
     assert sum(25 in learned[1000 + i] for i in range(100)) + sum(bool(learned[i]) for i in range(300)) <= 4
 
 
+def test_short_credentials_are_found_and_words_are_not(spark):
+    """Labelled passwords of ten characters, the same format without a name, and ordinary words; all made up for the test."""
+    rng = random.Random(12)
+    draw = lambda: "".join(rng.choice("ABCDEFGHJKLMNPQRSTUVWXYZ23456789") for _ in range(10))
+    made = [(i, f"{sentence(rng, 30)} password: {draw()} {sentence(rng, 5)}") for i in range(200)]
+    made += [(1000 + i, f"{draw()} {sentence(rng, 30)} deadbeef facade") for i in range(100)]
+    got = secrets.find_secrets(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    learned = {r.doc_id: [(s.start, s.stop) for s in r.learned] for r in got}
+    assert sum((0, 10) in learned[1000 + i] for i in range(100)) >= 90
+    assert sum(len(v) for v in learned.values()) <= 102
+
+
 def test_long_tokens_are_scored_whole():
     token = "k" * 100 + "2024"
-    assert secrets.candidates(f"a {token} b", []) == [(2, token)]
+    assert secrets.candidates(f"a {token} b", [], secrets.tokens_from(6)) == [(2, token)]
     taken = [(0, 40, 0, ""), (5, 10, 1, ""), (60, 70, 0, "")]
     text = "".join("x" if i % 20 else " " for i in range(100))
     plain = [(m.start(), m[0]) for m in re.finditer("x{16,}", text) if not any(a < m.end() and m.start() < b for a, b, *_ in taken)]
-    assert secrets.candidates(text, taken) == plain and len(plain) == 2
+    assert secrets.candidates(text, taken, secrets.tokens_from(16)) == plain and len(plain) == 2
 
 
 def test_archives_round_trip(spark, tmp_path):

@@ -3,15 +3,19 @@
 The patterns find values that follow a name such as "password", access keys
 and long hexadecimal strings.  From those values a probabilistic automaton is
 inferred: their prefix tree is built and states whose continuations are
-statistically alike are merged.  Every other long token is then scored by how
-likely the automaton is to write it, compared with ordinary tokens.
+statistically alike are merged.  Every other token is then scored by how likely
+the automaton is to write it, compared with ordinary tokens and with how rare
+credentials are among them.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
+import zlib
 from collections import Counter, defaultdict
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +34,11 @@ PATTERNS = (
 #: The same matches, without stopping at each short run of a-f.
 _HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 LEARNED = "format"
-#: Tokens that the automaton scores: as long as a key.
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Ordinary tokens: as long as the shortest value that a pattern takes.
+SHORTEST = min(least for *_, least in PATTERNS)
+#: Character classes that formats are made of; other token characters become "-".
+_CLASSES = str.maketrans({c: k for k, letters in (("A", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"), ("0", "0123456789"), ("a", "abcdef"),
+                                                  ("x", "ghijklmnopqrstuvwxyz"), ("-", "+/_=-")) for c in letters})
 #: Characters of a value that the automata are inferred from.
 FIT_CHARS = 200
 #: Values and ordinary tokens that the automata are inferred from, at most (the lowest hashes).
@@ -51,10 +58,15 @@ def base_spans(text: str) -> list[tuple[int, int, int, str]]:
     return sorted(found)
 
 
-def candidates(text: str, taken: list[tuple[int, int, int, str]]) -> list[tuple[int, str]]:
-    """(start, token) of long tokens that no fixed pattern touches; ``taken`` is sorted by start."""
+def tokens_from(shortest: int) -> re.Pattern:
+    """Matches whole tokens of at least ``shortest`` characters."""
+    return re.compile(rf"[A-Za-z0-9+/_=-]{{{shortest},}}")
+
+
+def candidates(text: str, taken: list[tuple[int, int, int, str]], token: re.Pattern) -> list[tuple[int, str]]:
+    """(start, token) of the tokens that no fixed pattern touches; ``taken`` is sorted by start."""
     found, i, reached = [], 0, 0  # reached: the furthest end of the spans that start before the token's end
-    for m in _CANDIDATE.finditer(text):
+    for m in token.finditer(text):
         while i < len(taken) and taken[i][0] < m.end():
             reached = max(reached, taken[i][1])
             i += 1
@@ -65,8 +77,7 @@ def candidates(text: str, taken: list[tuple[int, int, int, str]]) -> list[tuple[
 
 def shape(value: str) -> str:
     """The value's characters by class, which credentials of one format share."""
-    return re.sub("[^A-Z0a-gx]", "-", re.sub("[A-Z]", "A", re.sub("[0-9]", "0", re.sub(
-        "[g-z]", "x", re.sub("[a-f]", "a", value)))))
+    return re.sub("[^A0ax]", "-", value.translate(_CLASSES))
 
 
 class Automaton:
@@ -138,48 +149,89 @@ class Automaton:
         return total / len(symbols)
 
 
-def _scan(batch: pa.RecordBatch) -> dict:
-    out = defaultdict(list)
+def _hash(token: str) -> tuple[int, str]:
+    return zlib.crc32(token.encode()), token
+
+
+def _sampled(batch: pa.RecordBatch) -> dict:
+    """Values of the fixed patterns by row; the batch's first row also gets its ordinary tokens of the lowest hashes."""
+    values, tokens, lowest, token = [], [], set(), tokens_from(SHORTEST)
     for text in batch["text"].to_pylist():
         base = base_spans(text or "")
-        out["base"].append([{"start": a, "stop": b, "kind": k, "value": v} for a, b, k, v in base])
-        out["others"].append([{"start": a, "value": v} for a, v in candidates(text or "", base)])
-    return {"_row": batch["_row"], "doc_id": batch["doc_id"], **out}
+        values.append([v[:FIT_CHARS] for *_, v in base])
+        others = [v[:FIT_CHARS] for v in ([v for _, v in candidates(text, base, token)] if base else token.findall(text or ""))]
+        tokens.append(len(others))
+        lowest.update(others)
+        if len(lowest) > 20 * FIT_VALUES:
+            lowest = set(heapq.nsmallest(FIT_VALUES, lowest, key=_hash))
+    lowest = [{"hash": h, "value": v} for h, v in heapq.nsmallest(FIT_VALUES, map(_hash, lowest))]
+    return {"values": values, "tokens": tokens, "others": [lowest] + [[]] * (len(values) - 1)}
 
 
 def _lowest(values: DataFrame) -> list[str]:
-    """Up to ``FIT_VALUES`` distinct values, always the same ones for the same table."""
-    rows = values.select(F.substring("value", 1, FIT_CHARS).alias("value")).distinct().orderBy(F.xxhash64("value"), "value").limit(FIT_VALUES).collect()
-    return [r["value"] for r in rows]
+    """Up to ``FIT_VALUES`` distinct values with the lowest ``hash``, always the same ones for the same table."""
+    return [r["value"] for r in values.distinct().orderBy("hash", "value").limit(FIT_VALUES).collect()]
+
+
+class Formats:
+    """Tells credentials from ordinary tokens by the formats and lengths of both.
+
+    ``values`` and ``tokens`` are the numbers of credentials and of ordinary
+    tokens in the corpus: the rarer credentials are, the more a token has to
+    look like one.
+    """
+
+    def __init__(self, credentials: list[str], ordinary: list[str], values: int, tokens: int):
+        self.secret, known = Automaton(credentials), Counter(map(len, credentials))
+        # an unlabelled credential among the ordinary tokens would teach the second automaton its format
+        usual = sorted(map(self.secret.log_likelihood, credentials))[len(credentials) // 50:][:1]
+        ordinary = [t for t in ordinary if len(t) not in known or self.secret.log_likelihood(t) < usual[0]]
+        self.other = Automaton(ordinary)
+        self.lengths = known, Counter(map(len, ordinary))
+        self.least = math.log(max(1.0, tokens / values)) if values else math.inf
+
+    def _length_odds(self, length: int) -> float:
+        """Merged states forget how long a value is.  A tenth of each share is spread over all lengths."""
+        secret, other = (0.9 * c[min(length, FIT_CHARS)] / max(1, c.total()) + 0.1 / FIT_CHARS for c in self.lengths)
+        return math.log(secret / other)
+
+    def match(self, token: str) -> bool:
+        odds = self.secret.log_likelihood(token) - self.other.log_likelihood(token)
+        return odds >= LEAST_ODDS and odds * (len(token) + 1) + self._length_odds(len(token)) >= self.least
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
-    """``_row``, ``doc_id``, ``base`` and ``learned`` spans of each row of a stored table.
+    """``_row``, ``doc_id``, ``base`` and ``learned`` spans of each row of a table.
 
     Spans count code points; ends are exclusive.  A null text has no spans.
     The learned formats come from the values of the fixed patterns: these are
     the labelled credentials, and the tokens beside them stand for the rest.
+    Every token that is at least as long as the shortest of these values is
+    scored.  Texts are read twice, first for the formats and then for the
+    scores, because a list of all tokens would be as large as the texts.
     """
-    found = saved(map_batches(
-        with_row(docs, "doc_id", "text"), _scan,
-        "_row long, doc_id long, base array<struct<start: int, stop: int, kind: int, value: string>>, "
-        "others array<struct<start: int, value: string>>"), "secret-scan")
-    credentials = _lowest(found.select(F.explode("base.value").alias("value")))
-    ordinary = _lowest(found.select(F.explode("others.value").alias("value")))
-    secret = Automaton(credentials)
-    # an unlabelled credential among the ordinary tokens would teach the second automaton its format
-    usual = sorted(map(secret.log_likelihood, credentials))[len(credentials) // 10:][:1]
-    other = Automaton([t for t in ordinary if not usual or secret.log_likelihood(t) < usual[0]])
-    known = bool(credentials)
+    found = saved(map_batches(docs.select("text"), _sampled, "values array<string>, tokens long, "
+                              "others array<struct<hash: long, value: string>>"), "secret-formats")
+    credentials = _lowest(found.select(F.explode("values").alias("value")).select(F.xxhash64("value").alias("hash"), "value"))
+    ordinary = _lowest(found.select(F.explode("others").alias("o")).select("o.*"))
+    total = found.agg(F.sum(F.size("values")).alias("values"), F.sum("tokens").alias("tokens"),
+                      F.min(F.array_min(F.transform("values", F.length))).alias("shortest")).first()
+    token = tokens_from(total["shortest"] or SHORTEST)
+    formats = Formats(credentials, ordinary, total["values"] or 0, total["tokens"] or 0)
 
     def score(batch: pa.RecordBatch) -> dict:
-        learned = [[{"start": c["start"], "stop": c["start"] + len(c["value"]), "kind": len(PATTERNS)} for c in row
-                    if known and secret.log_likelihood(c["value"]) - other.log_likelihood(c["value"]) >= LEAST_ODDS]
-                   for row in batch["others"].to_pylist()]
-        return {"_row": batch["_row"], "doc_id": batch["doc_id"], "base": batch["base"], "learned": learned}
-
-    return map_batches(found.select("_row", "doc_id", F.transform("base", lambda s: s.dropFields("value")).alias("base"),
-                                    "others"), score, f"_row long, doc_id long, base {SPANS}, learned {SPANS}")
+        out, match = defaultdict(list), lru_cache(100_000)(formats.match)
+        for text in batch["text"].to_pylist():
+            text = text or ""
+            base = base_spans(text)
+            # a format is scored once, however many tokens have it
+            likely = {s for s in set(token.findall(text.translate(_CLASSES))) if match(s)}
+            learned = [(a, v) for a, v in candidates(text, base, token) if shape(v) in likely] if likely else []
+            out["base"].append([{"start": a, "stop": b, "kind": k} for a, b, k, _ in base])
+            out["learned"].append([{"start": a, "stop": a + len(v), "kind": len(PATTERNS)} for a, v in learned])
+        return {"_row": batch["_row"], "doc_id": batch["doc_id"], **out}
+
+    return map_batches(with_row(docs, "doc_id", "text"), score, f"_row long, doc_id long, base {SPANS}, learned {SPANS}")
 
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
