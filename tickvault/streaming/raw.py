@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickvault.operators import topic_stats
 from tickvault.session import join_path
 from tickvault.sinks import files
+from tickvault.sources.tables import spread
 
 RAW_SCHEMA = "topic string, partition int, offset bigint, raw string, is_json boolean, top_type string"
 
@@ -38,11 +39,15 @@ def kafka_flush_options(records: int = FLUSH_RECORDS, seconds: int = FLUSH_SECON
 
 
 def start_raw_archive(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                      max_per_array: int = 1000) -> StreamingQuery:
-    """Write each micro-batch of raw messages as JSON array files under ``batch_id=<id>``."""
+                      max_per_array: int = 1000, large_splits: bool = False) -> StreamingQuery:
+    """Write each micro-batch of raw messages as JSON array files under ``batch_id=<id>``.
+
+    With ``large_splits``, as when a backlog of large files is read, the
+    messages are dealt to more tasks than the source has splits.
+    """
 
     def flush(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = topic_stats.raw_messages(spread(batch) if large_splits else batch).persist()
         try:
             if batch.isEmpty():
                 return
@@ -51,7 +56,7 @@ def start_raw_archive(stream: DataFrame, path: str, checkpoint: str, trigger: di
             batch.unpersist()
 
     writer = (
-        topic_stats.raw_messages(stream)
+        stream.select("topic", "partition", "offset", "value").where("value is not null")
         .writeStream.foreachBatch(flush)
         .option("checkpointLocation", checkpoint)
         .queryName("raw-archive")
